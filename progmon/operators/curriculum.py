@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from progmon.functions.exprs import r1, r2
 from progmon.operators.dimensions import small
 from progmon.operators.scope import Scope, held_scope
+from progmon.functions.sqltext import r1_sql, r2_sql
+from progmon.operators.prepare import FACTS_CTE
 
 ORIENTATION = "Orientation"
 
@@ -124,3 +126,56 @@ def theme_region_matrix(facts: DataFrame, catalogue: DataFrame, scope: Scope = S
                     F.when(n > 0, F.col("active_schools")).cast("long").alias("active_schools"),
                     F.when(n > 0, r2(n / F.greatest(F.col("active_schools"), F.lit(1))))
                     .otherwise(F.lit(0.0)).alias("sessions_per_school")))
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+_HELD_CTES = f"""{FACTS_CTE},
+held AS (SELECT * FROM facts WHERE academic_year = '2025/2026' AND held_status = 'Held')"""
+
+ROLLOUT_KPIS_SQL = f"""WITH {_HELD_CTES},
+g AS (SELECT school, count(*) AS rows, coalesce(bool_or(session_num = 0), FALSE) AS s0
+      FROM held GROUP BY school)
+SELECT {r1_sql('CAST(count_if(s0) AS DOUBLE) / NULLIF(count(*), 0) * 100.0')} AS pct_orientation,
+       {r1_sql('CAST(count_if(rows >= 2) AS DOUBLE) / NULLIF(count(*), 0) * 100.0')} AS pct_two_plus,
+       {r1_sql('CAST(sum(rows) AS DOUBLE) / NULLIF(count(*), 0)')} AS avg_sessions
+FROM g"""
+
+ROLLOUT_STAGES_SQL = f"""WITH {_HELD_CTES},
+g AS (SELECT school, max(session_num) AS m FROM held WHERE session_num IS NOT NULL GROUP BY school)
+SELECT CAST(CASE WHEN m >= 7 THEN 4 WHEN m >= 4 THEN 3 WHEN m >= 1 THEN 2 ELSE 1 END AS INTEGER) AS stage_order,
+       CASE WHEN m >= 7 THEN 'Sessions 7+' WHEN m >= 4 THEN 'Sessions 4–6'
+            WHEN m >= 1 THEN 'Sessions 1–3' ELSE 'Session 0 only' END AS stage,
+       CAST(count(*) AS BIGINT) AS schools
+FROM g GROUP BY ALL"""
+
+SESSION_THEMES_SQL = f"""WITH {_HELD_CTES}
+SELECT h.submission_id, h.session_clean, c.session_label, c.value_theme, c.session_type
+FROM held h LEFT JOIN session_catalogue c ON h.session_clean = c.session_clean
+WHERE h.session_clean IS NOT NULL"""
+
+THEME_DISTRIBUTION_SQL = f"""WITH {_HELD_CTES},
+themes AS (SELECT DISTINCT value_theme FROM session_catalogue WHERE value_theme <> 'Orientation'),
+c AS (SELECT c.value_theme, count(*) AS n FROM held h
+      JOIN session_catalogue c ON h.session_clean = c.session_clean
+      WHERE c.value_theme <> 'Orientation' GROUP BY 1),
+f AS (SELECT t.value_theme, CAST(coalesce(c.n, 0) AS BIGINT) AS n FROM themes t
+      LEFT JOIN c ON t.value_theme = c.value_theme)
+SELECT value_theme, n,
+       CASE WHEN n = (SELECT max(n) FROM f) THEN 'max' WHEN n = (SELECT min(n) FROM f) THEN 'min'
+            ELSE 'middle' END AS mark
+FROM f"""
+
+THEME_REGION_MATRIX_SQL = f"""WITH {_HELD_CTES},
+themes AS (SELECT DISTINCT value_theme FROM session_catalogue WHERE value_theme <> 'Orientation'),
+c AS (SELECT h.region, c.value_theme, count(*) AS n FROM held h
+      JOIN session_catalogue c ON h.session_clean = c.session_clean
+      WHERE c.value_theme <> 'Orientation' AND h.region IS NOT NULL GROUP BY 1, 2),
+regions AS (SELECT DISTINCT region FROM c),
+active AS (SELECT region, count(DISTINCT school) AS a FROM held WHERE region IS NOT NULL GROUP BY 1),
+grid AS (SELECT r.region, t.value_theme FROM regions r, themes t)
+SELECT g.region, g.value_theme, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       CAST(CASE WHEN coalesce(c.n, 0) > 0 THEN a.a END AS BIGINT) AS active_schools,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN {r2_sql('CAST(c.n AS DOUBLE) / greatest(a.a, 1)')}
+            ELSE 0.0 END AS sessions_per_school
+FROM grid g LEFT JOIN c ON g.region = c.region AND g.value_theme = c.value_theme
+LEFT JOIN active a ON g.region = a.region"""

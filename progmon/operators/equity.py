@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from progmon.functions.exprs import pct_of_known, r1
 from progmon.operators.scope import Scope, held_scope
+from progmon.functions.sqltext import pct_true_sql, r1_sql
+from progmon.operators.prepare import FACTS_CTE
 
 GENDER_TARGET_POINTS = 10.0
 
@@ -80,3 +82,53 @@ def leadership_roles_long(facts: DataFrame, scope: Scope = Scope()) -> DataFrame
         F.struct(F.lit("Headteacher").alias("role"), r1("ht_pct").alias("pct")),
         F.struct(F.lit("G&C Officer").alias("role"), r1("gcc_pct").alias("pct")))
     return wide.select("region", F.inline(roles), "avg_leadership_pct")
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+_HELD_CTES = f"""{FACTS_CTE},
+held AS (SELECT * FROM facts WHERE academic_year = '2025/2026' AND held_status = 'Held')"""
+
+GENDER_GAP_BY_REGION_SQL = f"""WITH {_HELD_CTES},
+g AS (SELECT region, CAST(coalesce(sum(male_attended), 0) AS BIGINT) AS male,
+             CAST(coalesce(sum(female_attended), 0) AS BIGINT) AS female
+      FROM held WHERE region IS NOT NULL GROUP BY region),
+r AS (SELECT *, {r1_sql('CAST(female - male AS DOUBLE) / (male + female) * 100.0')} AS gap
+      FROM g WHERE male + female > 0)
+SELECT region, male, female, gap, CASE WHEN gap >= 0 THEN 'female' ELSE 'male' END AS leans,
+       abs(gap) <= 10 AS within_target
+FROM r"""
+
+GENDER_SHARE_SQL = f"""WITH {_HELD_CTES},
+s AS (SELECT coalesce(sum(female_attended), 0) AS f, coalesce(sum(male_attended), 0) AS m FROM held),
+r AS (SELECT {r1_sql('CAST(f AS DOUBLE) / (m + f) * 100.0')} AS female_pct FROM s WHERE f + m <> 0)
+SELECT female_pct, 100.0 - female_pct AS male_pct FROM r"""
+
+DISABILITY_BY_REGION_SQL = f"""WITH {_HELD_CTES}
+SELECT region, CAST(count(*) AS BIGINT) AS sessions_total,
+       CAST(count_if(disability_included) AS BIGINT) AS sessions_incl,
+       {r1_sql('CAST(count_if(disability_included) AS DOUBLE) / count(*) * 100.0')} AS incl_rate
+FROM held WHERE region IS NOT NULL AND disability_included IS NOT NULL
+GROUP BY region"""
+
+DISABILITY_TYPES_SQL = f"""WITH {_HELD_CTES},
+t AS (SELECT unnest(string_split(disability_types_raw, ' ')) AS token
+      FROM held WHERE disability_types_raw IS NOT NULL),
+c AS (SELECT token, count(*) AS n FROM t WHERE token <> '' GROUP BY token)
+SELECT token,
+       array_to_string(list_transform(string_split(replace(token, '_', ' '), ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS label,
+       CAST(n AS BIGINT) AS n, CAST(n AS DOUBLE) / (SELECT sum(n) FROM c) * 100.0 AS share
+FROM c"""
+
+_LEADERSHIP_SELECT = f"""SELECT region, {pct_true_sql('headteacher_present')} AS ht_pct, {pct_true_sql('gcc_present')} AS gcc_pct,
+       avg(leadership_pct) AS avg_leadership_pct
+FROM held WHERE region IS NOT NULL GROUP BY region"""
+
+LEADERSHIP_BY_REGION_SQL = f"""WITH {_HELD_CTES}
+{_LEADERSHIP_SELECT}"""
+
+LEADERSHIP_ROLES_LONG_SQL = f"""WITH {_HELD_CTES},
+w AS ({_LEADERSHIP_SELECT})
+SELECT region, 'Headteacher' AS role, {r1_sql('ht_pct')} AS pct, avg_leadership_pct FROM w
+UNION ALL
+SELECT region, 'G&C Officer', {r1_sql('gcc_pct')}, avg_leadership_pct FROM w"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from progmon.functions.exprs import num_text, r1, tenths, week_start
 from progmon.operators.scope import Scope, all_scope, held_scope, held_within_all
 from progmon.operators.schools import followup_counts
+from progmon.functions.sqltext import mean_tenths_sql, pct_true_sql, r1_sql, week_start_sql
+from progmon.operators.prepare import FACTS_CTE
 
 KPI_COLUMNS = ["schools_reporting", "schools_held", "total_submissions", "total_sessions_held",
                "total_students", "avg_participation", "ht_present_pct", "gcc_present_pct",
@@ -267,3 +269,75 @@ def national_narrative(facts: DataFrame, registry: DataFrame, scope: Scope = Sco
         num_text("followup_schools", 0, grouping=True),
         F.lit(" schools need follow-up. Latest session: "), date_text, F.lit("."))
     return card.select(text.alias("narrative"), date_text.alias("latest_date_text"))
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+_SCOPE_CTES = f"""{FACTS_CTE},
+all_rows AS (SELECT * FROM facts WHERE academic_year = '2025/2026'),
+held AS (SELECT * FROM all_rows WHERE held_status = 'Held')"""
+
+NATIONAL_KPIS_SQL = f"""WITH {_SCOPE_CTES},
+a AS (SELECT count(DISTINCT school) AS schools_reporting, count(*) AS total_submissions FROM all_rows),
+h AS (
+  SELECT count(DISTINCT school) AS schools_held, count(*) AS total_sessions_held,
+         coalesce(sum(total_attended), 0) AS total_students,
+         {mean_tenths_sql('participation_pct')} AS avg_raw,
+         {pct_true_sql('headteacher_present')} AS ht_raw,
+         {pct_true_sql('gcc_present')} AS gcc_raw,
+         count_if(disability_included) AS sessions_with_disab,
+         {pct_true_sql('disability_included')} AS dis_raw,
+         max(session_date) AS latest_date
+  FROM held),
+t AS (SELECT sum(region_total) AS total FROM region_registry)
+SELECT CAST(schools_reporting AS BIGINT) AS schools_reporting,
+       CAST(schools_held AS BIGINT) AS schools_held,
+       CAST(total_submissions AS BIGINT) AS total_submissions,
+       CAST(total_sessions_held AS BIGINT) AS total_sessions_held,
+       CAST(total_students AS BIGINT) AS total_students,
+       {r1_sql('avg_raw')} AS avg_participation,
+       {r1_sql('ht_raw')} AS ht_present_pct,
+       {r1_sql('gcc_raw')} AS gcc_present_pct,
+       CAST(sessions_with_disab AS BIGINT) AS sessions_with_disab,
+       {r1_sql('dis_raw')} AS disability_rate,
+       {r1_sql('CAST(schools_reporting AS DOUBLE) / total * 100.0')} AS coverage_pct,
+       latest_date
+FROM a, h, t"""
+
+WEEKLY_STATUS_COUNTS_SQL = f"""WITH {_SCOPE_CTES}
+SELECT {week_start_sql('session_date')} AS week_start, held_status, CAST(count(*) AS BIGINT) AS n
+FROM all_rows WHERE session_date IS NOT NULL
+GROUP BY ALL"""
+
+WEEKLY_TREND_SQL = f"""WITH {_SCOPE_CTES},
+w AS (SELECT {week_start_sql('session_date')} AS week, count(*) AS n FROM held GROUP BY 1),
+r AS (SELECT week, n, row_number() OVER (ORDER BY week DESC NULLS FIRST) AS k FROM w),
+l AS (SELECT week, n FROM r WHERE k = 1),
+p AS (SELECT week, n FROM r WHERE k = 2),
+one AS (SELECT 1 AS x)
+SELECT CASE WHEN p.n IS NULL THEN 'developing'
+            WHEN l.n > p.n THEN 'increasing' WHEN l.n < p.n THEN 'declining' ELSE 'stable' END AS trend,
+       l.week AS last_week, CAST(l.n AS BIGINT) AS last_n,
+       p.week AS prev_week, CAST(p.n AS BIGINT) AS prev_n
+FROM one LEFT JOIN l ON TRUE LEFT JOIN p ON TRUE"""
+
+_TOP_SQL = """WITH {ctes},
+c AS (SELECT {col} AS v, count(*) AS n FROM held GROUP BY 1),
+b AS (SELECT v, n FROM c ORDER BY n DESC, v ASC NULLS LAST LIMIT 1),
+one AS (SELECT 1 AS x)
+SELECT CASE WHEN b.n IS NULL THEN 'N/A' ELSE b.v END AS {out}, CAST(coalesce(b.n, 0) AS BIGINT) AS n
+FROM one LEFT JOIN b ON TRUE"""
+
+TOP_SESSION_SQL = _TOP_SQL.format(ctes=_SCOPE_CTES, col="session_clean", out="top_session")
+TOP_REGION_SQL = _TOP_SQL.format(ctes=_SCOPE_CTES, col="region", out="top_region")
+
+IMPLEMENTATION_FUNNEL_SQL = f"""WITH {_SCOPE_CTES},
+t AS (SELECT sum(region_total) AS total FROM region_registry),
+s AS (
+  SELECT 1 AS stage_order, 'Schools in programme' AS stage, (SELECT total FROM t) AS n
+  UNION ALL SELECT 2, 'Schools submitted data', (SELECT count(DISTINCT school) FROM all_rows)
+  UNION ALL SELECT 3, 'Schools: session held', (SELECT count(DISTINCT school) FROM held)
+  UNION ALL SELECT 4, 'Sessions with ≥75% attendance',
+                   (SELECT count(*) FROM held WHERE participation_pct >= 75))
+SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(n AS BIGINT) AS n,
+       {r1_sql('CAST(n AS DOUBLE) / (SELECT total FROM t) * 100.0')} AS pct
+FROM s"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from progmon.functions.exprs import r0, r1
+from progmon.functions.sqltext import date_sql, r0_sql, r1_sql
 
 HELD = "Held"
 NOT_HELD = "Not Held"
@@ -215,3 +216,102 @@ DERIVED_COLUMNS = [
     "values_applied_high", "external_visit", "session_clean", "session_num", "has_next_plan",
     "is_transitional", "participation_tier",
 ]
+
+
+def _facts_sql(with_week: bool) -> str:
+    strings = {name for name, kind in RAW_SCHEMA if kind == "string"}
+    cleaned = ",\n    ".join(f"NULLIF({n}, '') AS {n}" if n in strings else n for n in RAW_COLUMNS)
+    role_sum = " + ".join(f"(CASE WHEN {c} = 1 THEN 1 ELSE 0 END)" for c in ROLE_CODES)
+    rate = "(CAST(total_attended AS DOUBLE) / total_enrolled * 100.0)"
+    week = ("date_diff('day', (SELECT min(session_date) FROM facts_step2), session_date) / 7.0 + 1.0"
+            if with_week else "CAST(NULL AS DOUBLE)")
+    return f"""facts_raw AS (
+  SELECT
+    {cleaned}
+  FROM session_reports
+),
+facts_step1 AS (
+  SELECT *,
+    {date_sql('session_date_raw')} AS session_date,
+    {date_sql("regexp_extract(submitted_at_raw, '^[0-9-]*')")} AS submission_date,
+    {date_sql('next_date_raw')} AS next_session_date,
+    male_enrolled + female_enrolled AS total_enrolled,
+    male_attended + female_attended AS total_attended,
+    CASE WHEN held_code = 1 THEN 'Held' WHEN held_code IN (2, 3) THEN 'Not Held'
+         ELSE 'Unknown' END AS held_status,
+    CASE WHEN disability_answer = 'yes' THEN TRUE WHEN disability_answer = 'no' THEN FALSE
+         END AS disability_included,
+    TRY_CAST(trunc(TRY_CAST(disability_count_raw AS DOUBLE)) AS INTEGER) AS disability_learners_n,
+    CAST({role_sum} AS INTEGER) AS leadership_score,
+    headteacher_code = 1 AS headteacher_present,
+    counsellor_code = 1 AS gcc_present,
+    useful_code = 1 AS session_valuable,
+    impact_code = 1 AS high_impact,
+    coalesce(applying_code IN (3, 4), FALSE) AS values_applied_high,
+    visit_code = 1 AS external_visit,
+    transitional_code = 1 AS is_transitional,
+    CASE WHEN contains(lower(session_text), 'session 0')
+              OR contains(lower(session_text), 'session zero') THEN 'Session 0'
+         WHEN contains(session_text, 'Session 1:') OR contains(session_text, 'Session 1 ')
+              THEN 'Session 1'
+         ELSE NULLIF(regexp_extract(session_text, 'Session [0-9]+'), '') END AS session_clean
+  FROM facts_raw
+),
+facts_step2 AS (
+  SELECT *,
+    CASE WHEN session_date IS NULL THEN NULL
+         WHEN month(session_date) >= 9
+           THEN CAST(year(session_date) AS VARCHAR) || '/' || CAST(year(session_date) + 1 AS VARCHAR)
+         ELSE CAST(year(session_date) - 1 AS VARCHAR) || '/' || CAST(year(session_date) AS VARCHAR)
+    END AS academic_year,
+    CASE WHEN next_session_date IS NULL THEN FALSE WHEN session_date IS NULL THEN NULL
+         ELSE next_session_date > session_date END AS has_next_plan,
+    CASE WHEN total_enrolled > 0 AND total_attended IS NOT NULL
+         THEN {r1_sql(f"CASE WHEN {rate} > 100 THEN 100.0 ELSE {rate} END")} END AS participation_pct,
+    CASE WHEN total_attended > 0
+         THEN CAST(female_attended - male_attended AS DOUBLE) / total_attended * 100.0
+         END AS gender_gap,
+    CAST({r0_sql('leadership_score / 6.0 * 100.0')} AS INTEGER) AS leadership_pct,
+    TRY_CAST(regexp_extract(session_clean, '[0-9]+') AS INTEGER) AS session_num
+  FROM facts_step1
+),
+facts AS (
+  SELECT *,
+    {week} AS week_of_term,
+    CASE WHEN participation_pct >= 85 THEN '{TIER_HIGH}'
+         WHEN participation_pct >= 60 THEN '{TIER_MEDIUM}'
+         WHEN participation_pct >= 40 THEN '{TIER_LOW}'
+         WHEN participation_pct IS NOT NULL THEN '{TIER_VERY_LOW}'
+         ELSE '{TIER_UNKNOWN}' END AS participation_tier
+  FROM facts_step2
+)"""
+
+
+# DuckDB CTEs defining FACTS over the session_reports table (with and without week_of_term).
+FACTS_CTE = _facts_sql(with_week=False)
+FACTS_WEEK_CTE = _facts_sql(with_week=True)
+
+BUILD_SESSION_FACTS_SQL = f"""WITH {FACTS_WEEK_CTE}
+SELECT submission_id, school, region, session_date, academic_year, week_of_term, held_status,
+       participation_pct, participation_tier, session_clean, session_num, leadership_score,
+       disability_included
+FROM facts"""
+
+PARSE_REPORT_DATES_SQL = f"""WITH {FACTS_WEEK_CTE}
+SELECT submission_id, session_date, submission_date, next_session_date, week_of_term,
+       academic_year, has_next_plan
+FROM facts"""
+
+PARTICIPATION_FIELDS_SQL = f"""WITH {FACTS_CTE}
+SELECT submission_id, total_enrolled, total_attended, participation_pct, gender_gap,
+       participation_tier
+FROM facts"""
+
+PRESENCE_FLAGS_SQL = f"""WITH {FACTS_CTE}
+SELECT submission_id, held_status, disability_included, disability_learners_n, leadership_score,
+       leadership_pct, headteacher_present, gcc_present, session_valuable, high_impact,
+       values_applied_high, external_visit, is_transitional
+FROM facts"""
+
+SESSION_NUMBERING_SQL = f"""WITH {FACTS_CTE}
+SELECT submission_id, session_clean, session_num FROM facts"""

@@ -11,6 +11,8 @@ from progmon.functions.exprs import band_index
 from progmon.operators.ordering import number_small
 from progmon.operators.regional import registry_coverage, scorecard_from_coverage
 from progmon.operators.scope import Scope, held_scope
+from progmon.functions.sqltext import band_sql
+from progmon.operators.prepare import FACTS_CTE
 
 RECORD_COLUMNS = ["submission_id", "school", "region", "district", "date", "session", "male_enr",
                   "fem_enr", "male_att", "fem_att", "attend_pct", "ht_present", "disability",
@@ -111,3 +113,15 @@ def records_page(facts: DataFrame, scope: Scope = Scope(), sort_by: str = "atten
                  descending: bool = True, page: int = 1) -> DataFrame:
     return report_page(submission_records(facts, scope), "submission_records", sort_by, descending,
                        page)
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+SUBMISSION_RECORDS_SQL = f"""WITH {FACTS_CTE},
+held AS (SELECT * FROM facts WHERE academic_year = '2025/2026' AND held_status = 'Held')
+SELECT submission_id, school, region, district, strftime(session_date, '%Y-%m-%d') AS date,
+       session_clean AS session, male_enrolled AS male_enr, female_enrolled AS fem_enr,
+       male_attended AS male_att, female_attended AS fem_att, participation_pct AS attend_pct,
+       CASE WHEN headteacher_present THEN 'Yes' WHEN NOT headteacher_present THEN 'No' END AS ht_present,
+       CASE WHEN disability_included THEN 'Yes' WHEN NOT disability_included THEN 'No' ELSE 'N/A' END AS disability,
+       term, {band_sql('participation_pct', [50, 75])} AS attend_band
+FROM held"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from progmon.functions.exprs import band_index, r1, tenths
 from progmon.operators.prepare import HELD
 from progmon.operators.scope import Scope, all_scope
+from progmon.functions.sqltext import band_sql, pct_true_sql, mean_tenths_sql, r1_sql
+from progmon.operators.prepare import FACTS_CTE
 
 METRIC_COLUMNS = ["region", "schools", "sessions_held", "avg_attend", "ht_pct", "disab_pct"]
 
@@ -120,3 +122,50 @@ def regional_scorecard_bands(facts: DataFrame, registry: DataFrame, scope: Scope
     s = regional_scorecard(facts, registry, scope)
     return (s.withColumns({n: band_index(c, cuts) for n, (c, cuts) in SCORECARD_BANDS.items()})
             .orderBy("rank"))
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+_ALL_CTES = f"""{FACTS_CTE},
+all_rows AS (SELECT * FROM facts WHERE academic_year = '2025/2026')"""
+
+_METRICS_SELECT = f"""SELECT region, CAST(count(DISTINCT school) AS BIGINT) AS schools,
+       CAST(count_if(held_status = 'Held') AS BIGINT) AS sessions_held,
+       {r1_sql(mean_tenths_sql("CASE WHEN held_status = 'Held' THEN participation_pct END"))} AS avg_attend,
+       {r1_sql(pct_true_sql("CASE WHEN held_status = 'Held' THEN headteacher_present END"))} AS ht_pct,
+       {r1_sql(pct_true_sql("CASE WHEN held_status = 'Held' THEN disability_included END"))} AS disab_pct
+FROM all_rows WHERE region IS NOT NULL GROUP BY region"""
+
+REGIONAL_METRICS_SQL = f"""WITH {_ALL_CTES}
+{_METRICS_SELECT}"""
+
+_COVERAGE_SELECT = f"""SELECT g.region, g.region_total, g.region_order,
+       CAST(coalesce(m.schools, 0) AS BIGINT) AS schools,
+       {r1_sql('CAST(coalesce(m.schools, 0) AS DOUBLE) / g.region_total * 100.0')} AS coverage_pct,
+       CAST(coalesce(m.sessions_held, 0) AS BIGINT) AS sessions_held,
+       {r1_sql('CAST(coalesce(m.sessions_held, 0) AS DOUBLE) / greatest(coalesce(m.schools, 0), 1)')} AS avg_sessions,
+       m.avg_attend, m.ht_pct, m.disab_pct
+FROM region_registry g LEFT JOIN m ON g.region = m.region"""
+
+REGISTRY_COVERAGE_SQL = f"""WITH {_ALL_CTES},
+m AS ({_METRICS_SELECT})
+{_COVERAGE_SELECT}"""
+
+
+def _quarter(c: str) -> str:
+    return f"0.25 * (CASE WHEN coalesce({c}, 0.0) > 100 THEN 100.0 ELSE coalesce({c}, 0.0) END)"
+
+
+REGIONAL_SCORECARD_SQL = f"""WITH {_ALL_CTES},
+m AS ({_METRICS_SELECT}),
+cov AS ({_COVERAGE_SELECT}),
+s AS (SELECT *, {r1_sql(' + '.join(_quarter(c) for c in ['coverage_pct', 'avg_attend', 'ht_pct', 'disab_pct']))} AS score
+      FROM cov)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, region_order ASC) AS INTEGER) AS rank,
+       region, region_total AS total_schools, schools, coverage_pct, sessions_held, avg_sessions,
+       avg_attend AS avg_attend_pct, ht_pct, disab_pct AS inclusion_pct, score
+FROM s"""
+
+EXPORT_REGIONAL_SCORECARD_SQL = f"""WITH sc AS ({REGIONAL_SCORECARD_SQL})
+SELECT rank, region, avg_attend_pct, score, {band_sql('avg_attend_pct', [40, 60, 85])} AS attend_band,
+       {band_sql('rank', [4, 8, 12])} AS rank_band
+FROM sc"""

@@ -17,6 +17,8 @@ from progmon.functions.exprs import (
 )
 from progmon.operators.ordering import number_small, sequence_number
 from progmon.operators.scope import Scope, all_scope, held_scope, held_within_all
+from progmon.functions.sqltext import band_sql, mean_tenths_sql, pct_true_sql, r0_sql, r1_sql
+from progmon.operators.prepare import FACTS_CTE
 
 ROLLUP_COLUMNS = ["school", "region", "sessions", "avg_participation", "last_session"]
 
@@ -330,3 +332,165 @@ __all__ = [
     "school_timeline", "school_gender_trend", "school_summary_bands", "summarise_schools",
     "latest_date_rows", "tenths",
 ]
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+_SCOPE_CTES = f"""{FACTS_CTE},
+all_rows AS (SELECT * FROM facts WHERE academic_year = '2025/2026'),
+held AS (SELECT * FROM all_rows WHERE held_status = 'Held')"""
+
+_ROLLUP_SELECT = f"""SELECT school, region, CAST(count(*) AS BIGINT) AS sessions,
+       {mean_tenths_sql('participation_pct')} AS avg_participation,
+       max(session_date) AS last_session
+FROM held GROUP BY school, region"""
+
+SCHOOL_ROLLUP_SQL = f"""WITH {_SCOPE_CTES}
+{_ROLLUP_SELECT}"""
+
+LOW_PARTICIPATION_SCHOOLS_SQL = f"""WITH {_SCOPE_CTES},
+r AS ({_ROLLUP_SELECT})
+SELECT * FROM r WHERE avg_participation < 50"""
+
+_NO_SESSION_SELECT = """SELECT DISTINCT a.school, a.region, CAST(0 AS BIGINT) AS sessions,
+       CAST(NULL AS DOUBLE) AS avg_participation, CAST(NULL AS DATE) AS last_session
+FROM all_rows a
+WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.school IS NOT DISTINCT FROM a.school)"""
+
+NO_SESSION_SCHOOLS_SQL = f"""WITH {_SCOPE_CTES}
+{_NO_SESSION_SELECT}"""
+
+FOLLOWUP_SCHOOLS_SQL = f"""WITH {_SCOPE_CTES},
+r AS ({_ROLLUP_SELECT}),
+u AS (SELECT *, 'no_session' AS reason FROM ({_NO_SESSION_SELECT})
+      UNION ALL
+      SELECT *, 'low_participation' FROM r WHERE avg_participation < 50)
+SELECT CAST(row_number() OVER (ORDER BY sessions, avg_participation NULLS LAST, school NULLS LAST,
+                                region NULLS LAST) AS INTEGER) AS position,
+       school, region, sessions, avg_participation, last_session, reason
+FROM u"""
+
+
+def _pooled_sql(att: str, enr: str) -> str:
+    ratio = f"(CAST({att} AS DOUBLE) / greatest({enr}, 1))"
+    return r1_sql(f"least({ratio}, 1.0) * 100.0")
+
+
+def _summary_select(source: str) -> str:
+    sums = ", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in [
+        "total_enrolled", "total_attended", "male_enrolled", "male_attended", "female_enrolled",
+        "female_attended"])
+    return f"""SELECT region, school, CAST(count(*) AS BIGINT) AS sessions,
+       coalesce(array_to_string(list_sort(list_distinct(list(session_clean))), ', '), '') AS topics,
+       {sums},
+       CAST(coalesce(sum(disability_learners_n), 0) AS BIGINT) AS learners_with_disabilities
+FROM {source} GROUP BY region, school"""
+
+
+def _summary_rates(inner: str) -> str:
+    return f"""SELECT *, {_pooled_sql('total_attended', 'total_enrolled')} AS att_pct,
+       {_pooled_sql('male_attended', 'male_enrolled')} AS male_att_pct,
+       {_pooled_sql('female_attended', 'female_enrolled')} AS female_att_pct,
+       format('{{:,}}', total_attended) || ' / ' || format('{{:,}}', total_enrolled) AS attended_label
+FROM ({inner})"""
+
+
+SCHOOL_SUMMARY_SQL = f"""WITH {_SCOPE_CTES}
+{_summary_rates(_summary_select('held'))}"""
+
+SCHOOL_SUMMARY_RECENT_SQL = f"""WITH {_SCOPE_CTES},
+latest AS (SELECT school, max(session_date) AS d FROM held GROUP BY school),
+recent AS (SELECT h.* FROM held h JOIN latest l
+           ON h.school IS NOT DISTINCT FROM l.school AND h.session_date = l.d)
+SELECT region, school, sessions, topics, total_enrolled, total_attended, att_pct,
+       learners_with_disabilities
+FROM ({_summary_rates(_summary_select('recent'))})"""
+
+EXPORT_SCHOOL_SUMMARY_SQL = f"""WITH {_SCOPE_CTES},
+s AS ({_summary_rates(_summary_select('held'))})
+SELECT region, school, sessions, att_pct, {band_sql('att_pct', [40, 60, 85])} AS att_band,
+       {band_sql('male_att_pct', [40, 70])} AS male_band,
+       {band_sql('female_att_pct', [40, 70])} AS female_band,
+       {band_sql('sessions', [2, 5, 10])} AS sessions_band,
+       {band_sql('learners_with_disabilities', [0])} AS disab_band
+FROM s"""
+
+SCHOOL_PROFILE_SQL = f"""WITH {_SCOPE_CTES},
+o AS (SELECT *, row_number() OVER (PARTITION BY school ORDER BY session_date ASC NULLS LAST,
+                                   submission_id ASC) AS k_first,
+             row_number() OVER (PARTITION BY school ORDER BY session_date DESC NULLS FIRST,
+                                submission_id DESC) AS k_last
+      FROM held WHERE school IS NOT NULL)
+SELECT school, max(session_date) AS latest_date, CAST(count(*) AS BIGINT) AS sessions,
+       {r1_sql(mean_tenths_sql('participation_pct'))} AS avg_participation,
+       {r0_sql(pct_true_sql('headteacher_present'))} AS ht_pct,
+       CAST(coalesce(sum(total_attended), 0) AS BIGINT) AS total_attended,
+       max(CASE WHEN k_last = 1 THEN session_clean END) AS last_session,
+       max(CASE WHEN k_first = 1 THEN region END) AS region
+FROM o GROUP BY school"""
+
+_PAIRS = f"""SELECT school, region, CAST(count(*) AS BIGINT) AS sessions,
+       {mean_tenths_sql('participation_pct')} AS avg_participation,
+       CAST(coalesce(sum(total_enrolled), 0) AS BIGINT) AS total_enrolled
+FROM held GROUP BY school, region"""
+
+SCHOOL_QUADRANTS_SQL = f"""WITH {_SCOPE_CTES},
+p AS (SELECT * FROM ({_PAIRS}) WHERE avg_participation IS NOT NULL),
+m AS (SELECT CAST(median(sessions) AS DOUBLE) AS ms, CAST(median(avg_participation) AS DOUBLE) AS ma FROM p)
+SELECT school, region, sessions, avg_participation, total_enrolled, ms AS med_sessions, ma AS med_att,
+       CASE WHEN sessions >= ms AND avg_participation >= ma THEN 'High Delivery / High Attendance'
+            WHEN sessions >= ms THEN 'High Delivery / Low Attendance'
+            WHEN avg_participation >= ma THEN 'Low Delivery / High Attendance'
+            ELSE 'Low Delivery / Low Attendance' END AS quadrant
+FROM p, m"""
+
+QUADRANT_TABLE_SQL = f"""WITH {_SCOPE_CTES},
+p AS (SELECT school, region, sessions, {r1_sql('avg_participation')} AS avg_att_pct, total_enrolled AS enrolled
+      FROM ({_PAIRS}) WHERE avg_participation IS NOT NULL),
+m AS (SELECT median(sessions) AS ms, median(avg_att_pct) AS ma FROM p)
+SELECT school, region, sessions, avg_att_pct, enrolled,
+       CASE WHEN sessions >= ms AND avg_att_pct >= ma THEN 'High Delivery / High Attendance'
+            WHEN sessions >= ms THEN 'High Delivery / Low Attendance'
+            WHEN avg_att_pct >= ma THEN 'Low Delivery / High Attendance'
+            ELSE 'Low Delivery / Low Attendance' END AS classification
+FROM p, m"""
+
+EXPORT_QUADRANT_TSV_SQL = QUADRANT_TABLE_SQL
+
+
+def _num_sql(x: str) -> str:
+    """A number without trailing zeros (one decimal at most)."""
+    return f"regexp_replace(printf('%.1f', {x}), '\\.0$', '')"
+
+
+PRIORITY_SCHOOLS_SQL = f"""WITH {_SCOPE_CTES},
+p AS (SELECT school, region, CAST(count(*) AS BIGINT) AS sessions,
+             {r1_sql(mean_tenths_sql('participation_pct'))} AS att_pct
+      FROM held GROUP BY school, region),
+m AS (SELECT median(sessions) AS ms, median(att_pct) AS ma FROM p),
+f AS (SELECT p.*, sessions < ms AS low_s, att_pct IS NOT NULL AND att_pct < ma AS low_a,
+             {_num_sql(r0_sql('ms'))} AS ms_t, {_num_sql(r1_sql('ma'))} AS ma_t,
+             {_num_sql('att_pct')} AS att_t
+      FROM p, m)
+SELECT CAST(row_number() OVER (ORDER BY sessions, att_pct NULLS LAST, school NULLS LAST,
+                               region NULLS LAST) AS INTEGER) AS position,
+       school, region, sessions, att_pct,
+       CASE WHEN low_s AND low_a THEN CAST(sessions AS VARCHAR) || ' sessions (median: ' || ms_t || '); '
+                                      || att_t || '% att (median: ' || ma_t || '%)'
+            WHEN low_s THEN 'Only ' || CAST(sessions AS VARCHAR) || ' session(s) — median is ' || ms_t
+            ELSE att_t || '% attendance below median (' || ma_t || '%)' END AS why_flagged
+FROM f WHERE low_s OR low_a
+ORDER BY position LIMIT 10"""
+
+SCHOOL_TIMELINE_SQL = f"""WITH {_SCOPE_CTES}
+SELECT school, CAST(row_number() OVER (PARTITION BY school ORDER BY session_date ASC NULLS LAST,
+                                       submission_id) AS INTEGER) AS seq,
+       submission_id, session_date, session_clean, participation_pct, participation_tier,
+       participation_pct >= 75 AS meets_target
+FROM held WHERE school IS NOT NULL"""
+
+SCHOOL_GENDER_TREND_SQL = f"""WITH {_SCOPE_CTES}
+SELECT school, submission_id, session_date, 'Male' AS gender, male_attended AS n
+FROM held WHERE school IS NOT NULL
+UNION ALL
+SELECT school, submission_id, session_date, 'Female', female_attended
+FROM held WHERE school IS NOT NULL"""

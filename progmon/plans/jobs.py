@@ -16,6 +16,7 @@ from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope
 from progmon.operators.scope import all_scope as _all_scope
 from progmon.operators.scope import held_scope as _held_scope
+from progmon.plans import facts_store, storage
 from progmon.sources import tables
 
 
@@ -36,9 +37,11 @@ FACTS_COLUMNS = ["submission_id", "school", "region", "session_date", "academic_
                  "session_num", "leadership_score", "disability_included"]
 
 
-def build_session_facts_view(spark: SparkSession, base: str) -> DataFrame:
-    """FACTS (all derived columns) from the raw reports, as a lazy DataFrame."""
-    return _facts(spark, base, with_week=True)
+def build_session_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Clean the reports into FACTS, store them partitioned by academic year, read back."""
+    path = storage.new_folder(spark, "facts")
+    stored = facts_store.build_session_facts(spark, tables.session_reports(spark, base), path)
+    return stored.select(*FACTS_COLUMNS)
 
 
 def parse_report_dates(spark: SparkSession, base: str) -> DataFrame:
