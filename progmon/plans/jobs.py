@@ -10,8 +10,9 @@ stored table instead, which adds partition pruning by academic year.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from progmon.operators import curriculum, equity, national, records, regional, schools
+from progmon.operators import curriculum, equity, national, quality, records, regional, schools
 from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope
 from progmon.operators.scope import all_scope as _all_scope
@@ -240,3 +241,46 @@ def report_page(spark: SparkSession, base: str) -> DataFrame:
     """Page 1 of the regional scorecard sorted by score, highest first."""
     return records.scorecard_page(_facts(spark, base), _registry(spark, base), Scope(),
                                   sort_by="score", descending=True, page=1)
+
+
+def filter_domains(spark: SparkSession, base: str) -> DataFrame:
+    return quality.filter_domains(_facts(spark, base))
+
+
+def report_quality_summary(spark: SparkSession, base: str) -> DataFrame:
+    raw = tables.session_reports(spark, base)
+    return quality.report_quality_summary(raw, prepare(raw, with_week=False),
+                                          _registry(spark, base), _catalogue(spark, base))
+
+
+def quarantine_invalid_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Write the clean and quarantine tables, then list every row with its verdict."""
+    tagged = quality.tag_quarantine(_facts(spark, base), _registry(spark, base))
+    clean_path = storage.new_folder(spark, "clean_facts")
+    quarantine_path = storage.new_folder(spark, "quarantine")
+    quality.write_quarantine(tagged, clean_path, quarantine_path)
+    clean = spark.read.parquet(clean_path).select(
+        "submission_id", F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("reason"))
+    held_back = spark.read.parquet(quarantine_path).select(
+        "submission_id", F.lit(True).alias("quarantined"), "reason")
+    return clean.unionByName(held_back)
+
+
+def repeated_submissions(spark: SparkSession, base: str) -> DataFrame:
+    return quality.repeated_submissions(tables.session_reports(spark, base))
+
+
+def resubmitted_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return quality.resubmitted_sessions(_facts(spark, base))
+
+
+def school_identity_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return quality.school_identity_resolution(tables.session_reports(spark, base),
+                                              _registry(spark, base))
+
+
+def school_name_clusters(spark: SparkSession, base: str) -> DataFrame:
+    storage.storage_root(spark)
+    identity = quality.school_identity_resolution(tables.session_reports(spark, base),
+                                                  _registry(spark, base))
+    return quality.school_name_clusters(identity)
