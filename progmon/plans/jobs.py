@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from progmon.operators import curriculum, equity, national, quality, records, regional, schools
+from progmon.operators import curriculum, equity, history, national, quality, records, regional, schools
 from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope
 from progmon.operators.scope import all_scope as _all_scope
@@ -284,3 +284,27 @@ def school_name_clusters(spark: SparkSession, base: str) -> DataFrame:
     identity = quality.school_identity_resolution(tables.session_reports(spark, base),
                                                   _registry(spark, base))
     return quality.school_name_clusters(identity)
+
+
+def kpis_by_year_region(spark: SparkSession, base: str) -> DataFrame:
+    return history.kpis_by_year_region(_facts(spark, base), _registry(spark, base))
+
+
+def scorecard_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return history.scorecard_by_year(_facts(spark, base), _registry(spark, base))
+
+
+def followup_counts_by_year_region(spark: SparkSession, base: str) -> DataFrame:
+    return history.followup_counts_by_year_region(_facts(spark, base))
+
+
+def theme_distribution_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return history.theme_distribution_by_year(_facts(spark, base), _catalogue(spark, base))
+
+
+def school_year_progress(spark: SparkSession, base: str) -> DataFrame:
+    return history.school_year_progress(_facts(spark, base))
+
+
+def reporting_delay_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return history.reporting_delay_by_region(_facts(spark, base))
