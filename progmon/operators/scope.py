@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from progmon.operators.prepare import HELD
+from progmon.operators.prepare import FACTS_CTE, HELD
 
 DEFAULT_YEAR = "2025/2026"
 
@@ -66,3 +66,13 @@ def all_scope(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
 def held_scope(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """HELD: held sessions of the scope's year, region and session."""
     return facts.where(held_condition(scope))
+
+
+# DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
+HELD_SCOPE_SQL = f"""WITH {FACTS_CTE}
+SELECT submission_id, school, region, academic_year, session_clean, session_date, participation_pct
+FROM facts WHERE held_status = 'Held' AND academic_year = '{DEFAULT_YEAR}'"""
+
+SUBMISSION_SCOPE_SQL = f"""WITH {FACTS_CTE}
+SELECT submission_id, school, region, academic_year, held_status, session_date
+FROM facts WHERE academic_year = '{DEFAULT_YEAR}'"""

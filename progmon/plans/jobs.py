@@ -9,6 +9,8 @@ stored table instead, which adds partition pruning by academic year.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from progmon.operators.scope import Scope
 from progmon.operators.scope import all_scope as _all_scope
 from progmon.operators.scope import held_scope as _held_scope
 from progmon.plans import facts_store, storage
-from progmon.sources import tables
+from progmon.sources import sinks, tables
 
 
 def _facts(spark: SparkSession, base: str, with_week: bool = False) -> DataFrame:
@@ -308,3 +310,38 @@ def school_year_progress(spark: SparkSession, base: str) -> DataFrame:
 
 def reporting_delay_by_region(spark: SparkSession, base: str) -> DataFrame:
     return history.reporting_delay_by_region(_facts(spark, base))
+
+
+EXPORT_RUN_DATE = date(2026, 8, 31)
+
+
+def export_filtered_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Export HELD of the default scope (every FACTS column) and read the export back."""
+    held = _held_scope(_facts(spark, base, with_week=True), Scope())
+    path = sinks.export_filtered_reports(held, storage.new_folder(spark, "exports"), EXPORT_RUN_DATE)
+    back = sinks.read_csv(spark, path, held.schema)
+    return back.select("submission_id", "school", "region", "session_date", "session_clean",
+                       "participation_pct", "held_status")
+
+
+def export_regional_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    report = regional.regional_scorecard_bands(_facts(spark, base), _registry(spark, base)).select(
+        "rank", "region", "avg_attend_pct", "score", "attend_band", "rank_band")
+    path = sinks.export_report_csv(report, storage.new_folder(spark, "exports"),
+                                   "regional_scorecard", [F.col("rank")])
+    return sinks.read_csv(spark, path, report.schema)
+
+
+def export_school_summary(spark: SparkSession, base: str) -> DataFrame:
+    report = schools.school_summary_bands(_facts(spark, base)).select(
+        "region", "school", "sessions", "att_pct", "att_band", "male_band", "female_band",
+        "sessions_band", "disab_band")
+    order = [F.col("region").asc_nulls_last(), F.col("school").asc_nulls_last()]
+    path = sinks.export_report_csv(report, storage.new_folder(spark, "exports"), "school_summary", order)
+    return sinks.read_csv(spark, path, report.schema)
+
+
+def export_quadrant_tsv(spark: SparkSession, base: str) -> DataFrame:
+    table = schools.quadrant_table(_facts(spark, base))
+    path = sinks.export_tsv(table, storage.new_folder(spark, "exports"), "school_quadrants")
+    return sinks.read_csv(spark, path, table.schema, sep="\t")
