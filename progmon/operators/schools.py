@@ -32,7 +32,7 @@ LOW_HIGH = "Low Delivery / High Attendance"
 LOW_LOW = "Low Delivery / Low Attendance"
 
 
-def _pair_stats(facts: DataFrame, scope: Scope) -> DataFrame:
+def pair_stats(facts: DataFrame, scope: Scope) -> DataFrame:
     """Per (school, region) of ALL: held rows and held-row participation statistics."""
     held = held_within_all(scope)
     return (all_scope(facts, scope)
@@ -57,14 +57,13 @@ def low_participation_schools(facts: DataFrame, scope: Scope = Scope()) -> DataF
     return school_rollup(facts, scope).where(F.col("avg_participation") < LOW_PARTICIPATION_BELOW)
 
 
-def _followup_candidates(facts: DataFrame, scope: Scope) -> DataFrame:
-    """Both follow-up parts from one pass over ALL, tagged with their reason.
+def followup_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Both follow-up parts from the (school, region) statistics of ALL, with their reason.
 
     A pair has no session when its *name* is never the school of a HELD row in any region
     (NULL matching NULL); the per-name flag is a window over the pair table, which holds
     at most one row per region for each name, so no group is large.
     """
-    pairs = _pair_stats(facts, scope)
     name_held = F.max(F.col("sessions")).over(Window.partitionBy("school")) > 0
     tagged = pairs.withColumn("_name_held", name_held)
     none = (tagged.where(~F.col("_name_held"))
@@ -78,6 +77,16 @@ def _followup_candidates(facts: DataFrame, scope: Scope) -> DataFrame:
     return none.unionByName(low)
 
 
+def _followup_candidates(facts: DataFrame, scope: Scope) -> DataFrame:
+    return followup_from_pairs(pair_stats(facts, scope))
+
+
+def number_followup(candidates: DataFrame) -> DataFrame:
+    """Number follow-up rows 1..n in follow-up order (distributed)."""
+    numbered = sequence_number(candidates, followup_order(), name="position")
+    return numbered.select("position", *ROLLUP_COLUMNS, "reason")
+
+
 def no_session_schools(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """(school, region) pairs of ALL whose name has no held session in the scope."""
     return (_followup_candidates(facts, scope)
@@ -91,8 +100,7 @@ def followup_order() -> list[Column]:
 
 def followup_schools(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """No-session schools, then low-participation schools, numbered in follow-up order."""
-    numbered = sequence_number(_followup_candidates(facts, scope), followup_order(), name="position")
-    return numbered.select("position", *ROLLUP_COLUMNS, "reason")
+    return number_followup(_followup_candidates(facts, scope))
 
 
 def followup_counts(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
