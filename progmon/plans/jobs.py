@@ -14,7 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from progmon.operators import curriculum, equity, history, national, quality, records, regional, schools
+from progmon.operators import (
+    approx, curriculum, equity, history, models, national, quality, records, regional, schools,
+)
 from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope
 from progmon.operators.scope import all_scope as _all_scope
@@ -345,3 +347,31 @@ def export_quadrant_tsv(spark: SparkSession, base: str) -> DataFrame:
     table = schools.quadrant_table(_facts(spark, base))
     path = sinks.export_tsv(table, storage.new_folder(spark, "exports"), "school_quadrants")
     return sinks.read_csv(spark, path, table.schema, sep="\t")
+
+
+def approx_schools_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_schools_by_region(_facts(spark, base))
+
+
+def approx_participation_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_participation_quantiles(_facts(spark, base))
+
+
+def approx_school_quadrants(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_school_quadrants(_facts(spark, base))
+
+
+def approx_top_schools(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_schools(_facts(spark, base))
+
+
+def followup_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    return models.followup_risk_model(_facts(spark, base))
+
+
+def forecast_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return models.forecast_weekly_sessions(_facts(spark, base))
+
+
+def participation_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return models.participation_anomalies(_facts(spark, base))
