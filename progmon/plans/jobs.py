@@ -21,7 +21,7 @@ from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope
 from progmon.operators.scope import all_scope as _all_scope
 from progmon.operators.scope import held_scope as _held_scope
-from progmon.plans import facts_store, storage
+from progmon.plans import facts_store, refresh, storage
 from progmon.sources import sinks, tables
 
 
@@ -375,3 +375,11 @@ def forecast_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def participation_anomalies(spark: SparkSession, base: str) -> DataFrame:
     return models.participation_anomalies(_facts(spark, base))
+
+
+def refresh_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Store the facts, then write every dashboard output of the default scope."""
+    stored = facts_store.build_session_facts(spark, tables.session_reports(spark, base),
+                                             storage.new_folder(spark, "facts"))
+    return refresh.refresh_dashboard(spark, stored, _registry(spark, base), _catalogue(spark, base),
+                                     Scope(), storage.new_folder(spark, "dashboard"))
