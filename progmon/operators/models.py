@@ -120,23 +120,24 @@ def forecast_weekly_sessions(facts: DataFrame, scope: Scope = Scope(),
     held = held_scope(facts, scope).where(F.col("region").isNotNull() & F.col("session_date").isNotNull())
     weekly = held.groupBy("region", week_start("session_date").alias("week")).agg(
         F.count(F.lit(1)).alias("n"))
-    last_week = weekly.agg(F.max("week")).scalar()
+    regions = (weekly.select("region").distinct()
+               .withColumn("_last", weekly.agg(F.max("week")).scalar()))
+    last_week = F.col("_last")
     window_start = F.date_sub(last_week, 7 * (trailing - 1))
-    regions = weekly.select("region").distinct()
-    grid = regions.select("region", F.explode(F.sequence(window_start, last_week,
-                                                         F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    grid = regions.select("region", "_last", F.explode(F.sequence(window_start, last_week,
+                                                                  F.expr("INTERVAL 7 DAYS"))).alias("week"))
     series = grid.join(weekly, ["region", "week"], "left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)))
     w = Window.partitionBy("region").orderBy("week")
     idx = series.withColumn("i", F.row_number().over(w) - 1)
-    stats = idx.groupBy("region").agg(
+    stats = idx.groupBy("region", "_last").agg(
         F.avg("n").alias("level"),
         F.covar_pop(F.col("i").cast("double"), F.col("n").cast("double")).alias("cov"),
         F.var_pop(F.col("i").cast("double")).alias("var"))
     slope = F.coalesce(F.try_divide(F.col("cov"), F.col("var")), F.lit(0.0))
     mid = (trailing - 1) / 2.0
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    out = stats.select("region", "level", slope.alias("slope"), steps)
+    out = stats.select("region", "_last", "level", slope.alias("slope"), steps)
     fc = F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * (F.lit(mid) + F.col("step")))
     return out.select("region", F.date_add(last_week, F.col("step") * 7).alias("week_start"),
                       F.col("step").cast("int").alias("weeks_ahead"),

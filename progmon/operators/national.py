@@ -73,8 +73,9 @@ def kpis_from_partials(partials: DataFrame, total: Column, keys: list[str] | Non
         F.max("latest").alias("latest_date"),
     ]
     out = partials.groupBy(*(keys or [])).agg(*aggs) if keys else partials.agg(*aggs)
-    out = out.withColumn("coverage_pct",
-                         r1(F.try_divide(F.col("schools_reporting").cast("double"), total.cast("double")) * 100.0))
+    # bind the scalar to a column once; rounding then refers to the column, not the subquery
+    out = out.withColumn("_total", total.cast("double")).withColumn(
+        "coverage_pct", r1(F.try_divide(F.col("schools_reporting").cast("double"), F.col("_total")) * 100.0))
     return out.select(*(keys or []), *KPI_COLUMNS)
 
 
@@ -166,8 +167,8 @@ def implementation_funnel(facts: DataFrame, registry: DataFrame, scope: Scope =
     ).withColumn("s1", total)
     stages = F.array(*[F.struct(F.lit(order).alias("stage_order"), F.lit(label).alias("stage"),
                                 F.col(f"s{order}").alias("n")) for order, label in FUNNEL_STAGES])
-    return (one.select(F.inline(stages))
-            .withColumn("pct", r1(F.try_divide(F.col("n").cast("double"), total.cast("double")) * 100.0))
+    return (one.select(F.inline(stages), F.col("s1").cast("double").alias("_total"))
+            .withColumn("pct", r1(F.try_divide(F.col("n").cast("double"), F.col("_total")) * 100.0))
             .select(F.col("stage_order").cast("int"), "stage", F.col("n").cast("long"), "pct"))
 
 

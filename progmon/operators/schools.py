@@ -251,12 +251,12 @@ def quadrant_table(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     pairs = (_quadrant_pairs(facts, scope)
              .withColumn("avg_att_pct", r1("avg_participation"))
              .where(F.col("avg_att_pct").isNotNull()))
-    med_s = pairs.agg(F.median("sessions")).scalar()
-    med_a = pairs.agg(F.median("avg_att_pct")).scalar()
+    pairs = pairs.withColumns({"_ms": pairs.agg(F.median("sessions")).scalar(),
+                               "_ma": pairs.agg(F.median("avg_att_pct")).scalar()})
     return pairs.select(
         "school", "region", "sessions", "avg_att_pct",
         F.col("total_enrolled").alias("enrolled"),
-        _quadrant(F.col("sessions"), F.col("avg_att_pct"), med_s, med_a).alias("classification"))
+        _quadrant(F.col("sessions"), F.col("avg_att_pct"), F.col("_ms"), F.col("_ma")).alias("classification"))
 
 
 PRIORITY_LIMIT = 10
@@ -271,8 +271,10 @@ def priority_schools(facts: DataFrame, scope: Scope = Scope(), k: int = PRIORITY
     pairs = (held_scope(facts, scope).groupBy("school", "region")
              .agg(F.count(F.lit(1)).alias("sessions"),
                   r1(exact_mean_tenths("participation_pct")).alias("att_pct")))
-    ms = pairs.agg(F.median("sessions")).scalar()
-    ma = pairs.agg(F.median("att_pct")).scalar()
+    # the medians are bound to columns once, so the texts below refer to columns
+    pairs = pairs.withColumns({"_ms": pairs.agg(F.median("sessions")).scalar(),
+                               "_ma": pairs.agg(F.median("att_pct")).scalar()})
+    ms, ma = F.col("_ms"), F.col("_ma")
     low_s = F.col("sessions") < ms
     low_a = F.col("att_pct").isNotNull() & (F.col("att_pct") < ma)
     ms_text = num_text(r0(ms), 0)
