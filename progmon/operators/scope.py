@@ -9,6 +9,7 @@ academic_year, the year predicate prunes whole partitions at the scan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,37 @@ def held_condition(scope: Scope) -> Column:
     return all_condition(scope) & held_within_all(scope)
 
 
+def raw_year_hint(scope: Scope) -> Column | None:
+    """A predicate on the raw date text implied by the year filter, or None.
+
+    A session in academic year 'Y/Y+1' is dated in calendar year Y or Y+1, and the date
+    is read from the start of ``session_date_raw``, so the text starts with 'Y' or 'Y+1'.
+    Unlike the derived year, this predicate reaches the Parquet scan (row groups whose
+    text range excludes both prefixes are skipped); the exact year test still applies.
+    """
+    if scope.year is None:
+        return None
+    m = re.fullmatch(r"([0-9]{4})/([0-9]{4})", scope.year)
+    if not m:
+        return None
+    raw = F.col("session_date_raw")
+    return raw.startswith(m.group(1)) | raw.startswith(m.group(2))
+
+
+def prefilter_reports(raw: DataFrame, scope: Scope) -> DataFrame:
+    """Raw reports that can belong to the scope, by predicates Parquet can push down.
+
+    Applied to the raw table before cleaning (the raw text columns are untouched there),
+    the year prefixes and the exact region become PushedFilters of the scan. Only for
+    results of this one scope: the earliest-date week column needs the whole input.
+    """
+    cond = raw_year_hint(scope)
+    if scope.region is not None:
+        same = F.col("region") == F.lit(scope.region)
+        cond = same if cond is None else cond & same
+    return raw if cond is None else raw.where(cond)
+
+
 def all_scope(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """ALL: every submission of the scope's year and region, any status."""
     return facts.where(all_condition(scope))

@@ -18,7 +18,7 @@ from progmon.operators import (
     approx, curriculum, equity, history, models, national, quality, records, regional, schools,
 )
 from progmon.operators.prepare import prepare
-from progmon.operators.scope import Scope
+from progmon.operators.scope import Scope, prefilter_reports
 from progmon.operators.scope import all_scope as _all_scope
 from progmon.operators.scope import held_scope as _held_scope
 from progmon.plans import facts_store, refresh, storage
@@ -29,6 +29,11 @@ def _facts(spark: SparkSession, base: str, with_week: bool = False) -> DataFrame
     return prepare(tables.session_reports(spark, base), with_week=with_week)
 
 
+def _scoped_facts(spark: SparkSession, base: str, scope: Scope = Scope()) -> DataFrame:
+    """FACTS rows that can fall in ``scope``, the scope's filters pushed to the scan."""
+    return prepare(prefilter_reports(tables.session_reports(spark, base), scope), with_week=False)
+
+
 def _registry(spark: SparkSession, base: str) -> DataFrame:
     return tables.region_registry(spark, base)
 
@@ -72,13 +77,13 @@ def session_numbering(spark: SparkSession, base: str) -> DataFrame:
 
 
 def held_scope(spark: SparkSession, base: str) -> DataFrame:
-    return _held_scope(_facts(spark, base), Scope()).select(
+    return _held_scope(_scoped_facts(spark, base), Scope()).select(
         "submission_id", "school", "region", "academic_year", "session_clean", "session_date",
         "participation_pct")
 
 
 def submission_scope(spark: SparkSession, base: str) -> DataFrame:
-    return _all_scope(_facts(spark, base), Scope()).select(
+    return _all_scope(_scoped_facts(spark, base), Scope()).select(
         "submission_id", "school", "region", "academic_year", "held_status", "session_date")
 
 
@@ -87,163 +92,163 @@ def national_total(spark: SparkSession, base: str) -> DataFrame:
 
 
 def national_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return national.national_kpis(_facts(spark, base), _registry(spark, base))
+    return national.national_kpis(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def weekly_status_counts(spark: SparkSession, base: str) -> DataFrame:
-    return national.weekly_status_counts(_facts(spark, base))
+    return national.weekly_status_counts(_scoped_facts(spark, base))
 
 
 def weekly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return national.weekly_trend(_facts(spark, base))
+    return national.weekly_trend(_scoped_facts(spark, base))
 
 
 def top_session(spark: SparkSession, base: str) -> DataFrame:
-    return national.top_session(_facts(spark, base))
+    return national.top_session(_scoped_facts(spark, base))
 
 
 def top_region(spark: SparkSession, base: str) -> DataFrame:
-    return national.top_region(_facts(spark, base))
+    return national.top_region(_scoped_facts(spark, base))
 
 
 def implementation_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return national.implementation_funnel(_facts(spark, base), _registry(spark, base))
+    return national.implementation_funnel(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def kpi_status(spark: SparkSession, base: str) -> DataFrame:
-    return national.kpi_status(_facts(spark, base), _registry(spark, base))
+    return national.kpi_status(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def national_narrative(spark: SparkSession, base: str) -> DataFrame:
-    return national.national_narrative(_facts(spark, base), _registry(spark, base))
+    return national.national_narrative(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def national_overview_card(spark: SparkSession, base: str) -> DataFrame:
-    return national.overview_card(_facts(spark, base), _registry(spark, base))
+    return national.overview_card(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def rollout_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return curriculum.rollout_kpis(_facts(spark, base))
+    return curriculum.rollout_kpis(_scoped_facts(spark, base))
 
 
 def rollout_stages(spark: SparkSession, base: str) -> DataFrame:
-    return curriculum.rollout_stages(_facts(spark, base))
+    return curriculum.rollout_stages(_scoped_facts(spark, base))
 
 
 def session_themes(spark: SparkSession, base: str) -> DataFrame:
-    return curriculum.session_themes(_facts(spark, base), _catalogue(spark, base))
+    return curriculum.session_themes(_scoped_facts(spark, base), _catalogue(spark, base))
 
 
 def theme_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return curriculum.theme_distribution(_facts(spark, base), _catalogue(spark, base))
+    return curriculum.theme_distribution(_scoped_facts(spark, base), _catalogue(spark, base))
 
 
 def theme_region_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return curriculum.theme_region_matrix(_facts(spark, base), _catalogue(spark, base))
+    return curriculum.theme_region_matrix(_scoped_facts(spark, base), _catalogue(spark, base))
 
 
 def gender_gap_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return equity.gender_gap_by_region(_facts(spark, base))
+    return equity.gender_gap_by_region(_scoped_facts(spark, base))
 
 
 def gender_share(spark: SparkSession, base: str) -> DataFrame:
-    return equity.gender_share(_facts(spark, base))
+    return equity.gender_share(_scoped_facts(spark, base))
 
 
 def disability_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return equity.disability_by_region(_facts(spark, base))
+    return equity.disability_by_region(_scoped_facts(spark, base))
 
 
 def disability_types(spark: SparkSession, base: str) -> DataFrame:
-    return equity.disability_types(_facts(spark, base))
+    return equity.disability_types(_scoped_facts(spark, base))
 
 
 def leadership_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return equity.leadership_by_region(_facts(spark, base))
+    return equity.leadership_by_region(_scoped_facts(spark, base))
 
 
 def leadership_roles_long(spark: SparkSession, base: str) -> DataFrame:
-    return equity.leadership_roles_long(_facts(spark, base))
+    return equity.leadership_roles_long(_scoped_facts(spark, base))
 
 
 def regional_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return regional.regional_metrics(_facts(spark, base))
+    return regional.regional_metrics(_scoped_facts(spark, base))
 
 
 def registry_coverage(spark: SparkSession, base: str) -> DataFrame:
-    return regional.registry_coverage(_facts(spark, base), _registry(spark, base))
+    return regional.registry_coverage(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def regional_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return regional.regional_scorecard(_facts(spark, base), _registry(spark, base))
+    return regional.regional_scorecard(_scoped_facts(spark, base), _registry(spark, base))
 
 
 def school_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_rollup(_facts(spark, base))
+    return schools.school_rollup(_scoped_facts(spark, base))
 
 
 def low_participation_schools(spark: SparkSession, base: str) -> DataFrame:
-    return schools.low_participation_schools(_facts(spark, base))
+    return schools.low_participation_schools(_scoped_facts(spark, base))
 
 
 def no_session_schools(spark: SparkSession, base: str) -> DataFrame:
-    return schools.no_session_schools(_facts(spark, base))
+    return schools.no_session_schools(_scoped_facts(spark, base))
 
 
 def followup_schools(spark: SparkSession, base: str) -> DataFrame:
-    return schools.followup_schools(_facts(spark, base))
+    return schools.followup_schools(_scoped_facts(spark, base))
 
 
 def school_summary(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_summary(_facts(spark, base))
+    return schools.school_summary(_scoped_facts(spark, base))
 
 
 def school_summary_recent(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_summary_recent(_facts(spark, base))
+    return schools.school_summary_recent(_scoped_facts(spark, base))
 
 
 def school_profile(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_profile(_facts(spark, base))
+    return schools.school_profile(_scoped_facts(spark, base))
 
 
 def school_quadrants(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_quadrants(_facts(spark, base))
+    return schools.school_quadrants(_scoped_facts(spark, base))
 
 
 def quadrant_table(spark: SparkSession, base: str) -> DataFrame:
-    return schools.quadrant_table(_facts(spark, base))
+    return schools.quadrant_table(_scoped_facts(spark, base))
 
 
 def priority_schools(spark: SparkSession, base: str) -> DataFrame:
-    return schools.priority_schools(_facts(spark, base))
+    return schools.priority_schools(_scoped_facts(spark, base))
 
 
 def school_timeline(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_timeline(_facts(spark, base))
+    return schools.school_timeline(_scoped_facts(spark, base))
 
 
 def school_gender_trend(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_gender_trend(_facts(spark, base))
+    return schools.school_gender_trend(_scoped_facts(spark, base))
 
 
 def school_narrative(spark: SparkSession, base: str) -> DataFrame:
-    return schools.school_narrative(_facts(spark, base))
+    return schools.school_narrative(_scoped_facts(spark, base))
 
 
 def submission_records(spark: SparkSession, base: str) -> DataFrame:
-    return records.submission_records(_facts(spark, base))
+    return records.submission_records(_scoped_facts(spark, base))
 
 
 def table_search(spark: SparkSession, base: str) -> DataFrame:
     """Records of the default scope whose text mentions 'school' and whose rate is 50-100."""
     search = records.Search(text="school", ranges={"attend_pct": (50.0, 100.0)})
-    return records.table_search(_facts(spark, base), Scope(), search).select(
+    return records.table_search(_scoped_facts(spark, base), Scope(), search).select(
         "submission_id", "school", "region", "date", "session", "attend_pct")
 
 
 def report_page(spark: SparkSession, base: str) -> DataFrame:
     """Page 1 of the regional scorecard sorted by score, highest first."""
-    return records.scorecard_page(_facts(spark, base), _registry(spark, base), Scope(),
+    return records.scorecard_page(_scoped_facts(spark, base), _registry(spark, base), Scope(),
                                   sort_by="score", descending=True, page=1)
 
 
@@ -327,7 +332,7 @@ def export_filtered_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_regional_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    report = regional.regional_scorecard_bands(_facts(spark, base), _registry(spark, base)).select(
+    report = regional.regional_scorecard_bands(_scoped_facts(spark, base), _registry(spark, base)).select(
         "rank", "region", "avg_attend_pct", "score", "attend_band", "rank_band")
     path = sinks.export_report_csv(report, storage.new_folder(spark, "exports"),
                                    "regional_scorecard", [F.col("rank")])
@@ -335,7 +340,7 @@ def export_regional_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_school_summary(spark: SparkSession, base: str) -> DataFrame:
-    report = schools.school_summary_bands(_facts(spark, base)).select(
+    report = schools.school_summary_bands(_scoped_facts(spark, base)).select(
         "region", "school", "sessions", "att_pct", "att_band", "male_band", "female_band",
         "sessions_band", "disab_band")
     order = [F.col("region").asc_nulls_last(), F.col("school").asc_nulls_last()]
@@ -344,7 +349,7 @@ def export_school_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_quadrant_tsv(spark: SparkSession, base: str) -> DataFrame:
-    table = schools.quadrant_table(_facts(spark, base))
+    table = schools.quadrant_table(_scoped_facts(spark, base))
     path = sinks.export_tsv(table, storage.new_folder(spark, "exports"), "school_quadrants")
     return sinks.read_csv(spark, path, table.schema, sep="\t")
 
@@ -354,15 +359,15 @@ def approx_schools_by_region(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_participation_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_participation_quantiles(_facts(spark, base))
+    return approx.approx_participation_quantiles(_scoped_facts(spark, base))
 
 
 def approx_school_quadrants(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_school_quadrants(_facts(spark, base))
+    return approx.approx_school_quadrants(_scoped_facts(spark, base))
 
 
 def approx_top_schools(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_top_schools(_facts(spark, base))
+    return approx.approx_top_schools(_scoped_facts(spark, base))
 
 
 def followup_risk_model(spark: SparkSession, base: str) -> DataFrame:
@@ -370,11 +375,11 @@ def followup_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return models.forecast_weekly_sessions(_facts(spark, base))
+    return models.forecast_weekly_sessions(_scoped_facts(spark, base))
 
 
 def participation_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return models.participation_anomalies(_facts(spark, base))
+    return models.participation_anomalies(_scoped_facts(spark, base))
 
 
 def refresh_dashboard(spark: SparkSession, base: str) -> DataFrame:
