@@ -31,7 +31,8 @@ def _facts(spark: SparkSession, base: str, with_week: bool = False) -> DataFrame
 
 def _scoped_facts(spark: SparkSession, base: str, scope: Scope = Scope()) -> DataFrame:
     """FACTS rows that can fall in ``scope``, the scope's filters pushed to the scan."""
-    return prepare(prefilter_reports(tables.session_reports(spark, base), scope), with_week=False)
+    raw = prefilter_reports(tables.session_reports(spark, base, spread=False), scope)
+    return prepare(tables.spread_small_input(spark, raw), with_week=False)
 
 
 def _registry(spark: SparkSession, base: str) -> DataFrame:

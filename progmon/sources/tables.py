@@ -20,10 +20,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def session_reports(spark: SparkSession, base: str) -> DataFrame:
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than there are cores.
+
+    Cleaning is per-row work; a small export in one Parquet row group would otherwise be
+    cleaned by a single task. A large table already has far more splits than cores and
+    is returned as it is (no shuffle).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def session_reports(spark: SparkSession, base: str, spread: bool = True) -> DataFrame:
+    """The raw reports; ``spread=False`` leaves the scan as it is (to filter it first)."""
     df = read_table(spark, base, "session_reports")
     require_columns(df, RAW_COLUMNS, "session_reports")
-    return df
+    return spread_small_input(spark, df) if spread else df
 
 
 def region_registry(spark: SparkSession, base: str) -> DataFrame:
