@@ -17,7 +17,6 @@ from progmon.operators.curriculum import mark_extremes, stage_of, theme_counts,
 from progmon.operators.national import kpis_from_partials, national_total_value, school_partials
 from progmon.functions.sqltext import mean_tenths_sql, pct_true_sql, r1_sql
 from progmon.operators.prepare import FACTS_CTE, HELD
-from progmon.operators.regional import REGIONAL_SCORECARD_SQL
 from progmon.operators.regional import (
     coverage_from_metrics, metrics_from_partials, region_partials, scorecard_from_coverage,
 )
@@ -146,14 +145,6 @@ SELECT academic_year, region, {_KPI_SELECT} FROM d WHERE region IS NOT NULL GROU
 UNION ALL
 SELECT academic_year, CAST(NULL AS VARCHAR), {_KPI_SELECT} FROM d GROUP BY academic_year"""
 
-def scorecard_by_year_sql(years: list[str]) -> str:
-    """The scorecard SQL of each given year, stacked (the years come from the data)."""
-    parts = [f"""SELECT '{y}' AS academic_year, region, rank, schools, coverage_pct, sessions_held,
-       avg_attend_pct, ht_pct, inclusion_pct, score
-FROM ({REGIONAL_SCORECARD_SQL.replace("'2025/2026'", f"'{y}'")})""" for y in years]
-    return "\nUNION ALL\n".join(parts)
-
-
 FOLLOWUP_COUNTS_BY_YEAR_REGION_SQL = f"""WITH {FACTS_CTE},
 d AS (SELECT * FROM facts WHERE academic_year IS NOT NULL),
 pairs AS (SELECT academic_year, school, region, count_if(held_status = 'Held') AS sessions,
@@ -203,3 +194,32 @@ d AS (SELECT academic_year, region, CAST(date_diff('day', session_date, submissi
 SELECT academic_year, region, CAST(count(*) AS BIGINT) AS n, CAST(median(delay) AS DOUBLE) AS median_delay,
        max(delay) AS max_delay, min(delay) AS min_delay, CAST(count_if(delay > 30) AS BIGINT) AS over_30
 FROM d GROUP BY ALL"""
+
+
+def _quarter_sql(c: str) -> str:
+    return f"0.25 * (CASE WHEN coalesce({c}, 0.0) > 100 THEN 100.0 ELSE coalesce({c}, 0.0) END)"
+
+
+SCORECARD_BY_YEAR_SQL = f"""WITH {FACTS_CTE},
+d AS (SELECT * FROM facts WHERE academic_year IS NOT NULL),
+years AS (SELECT DISTINCT academic_year FROM d),
+m AS (SELECT academic_year, region, count(DISTINCT school) AS schools,
+             count_if(held_status = 'Held') AS sessions_held,
+             {r1_sql(mean_tenths_sql("CASE WHEN held_status = 'Held' THEN participation_pct END"))} AS avg_attend,
+             {r1_sql(pct_true_sql("CASE WHEN held_status = 'Held' THEN headteacher_present END"))} AS ht_pct,
+             {r1_sql(pct_true_sql("CASE WHEN held_status = 'Held' THEN disability_included END"))} AS disab_pct
+      FROM d WHERE region IS NOT NULL GROUP BY academic_year, region),
+cov AS (SELECT y.academic_year, g.region, g.region_order,
+               CAST(coalesce(m.schools, 0) AS BIGINT) AS schools,
+               {r1_sql('CAST(coalesce(m.schools, 0) AS DOUBLE) / g.region_total * 100.0')} AS coverage_pct,
+               CAST(coalesce(m.sessions_held, 0) AS BIGINT) AS sessions_held,
+               m.avg_attend, m.ht_pct, m.disab_pct
+        FROM years y CROSS JOIN region_registry g
+        LEFT JOIN m ON m.academic_year = y.academic_year AND m.region = g.region),
+s AS (SELECT *, {r1_sql(' + '.join(_quarter_sql(c) for c in ['coverage_pct', 'avg_attend', 'ht_pct', 'disab_pct']))} AS score
+      FROM cov)
+SELECT academic_year, region,
+       CAST(row_number() OVER (PARTITION BY academic_year ORDER BY score DESC, region_order) AS INTEGER) AS rank,
+       schools, coverage_pct, sessions_held, avg_attend AS avg_attend_pct, ht_pct,
+       disab_pct AS inclusion_pct, score
+FROM s"""

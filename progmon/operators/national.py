@@ -342,3 +342,32 @@ s AS (
 SELECT CAST(stage_order AS INTEGER) AS stage_order, stage, CAST(n AS BIGINT) AS n,
        {r1_sql('CAST(n AS DOUBLE) / (SELECT total FROM t) * 100.0')} AS pct
 FROM s"""
+
+
+def _status_sql(value: str, green: float, amber: float, low: str = "red") -> str:
+    return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {value} >= {green} THEN 'green' "
+            f"WHEN {value} >= {amber} THEN 'amber' ELSE '{low}' END")
+
+
+def _kpi_status_sql() -> str:
+    """Six statuses from the KPI row, the follow-up list size and the weekly trend."""
+    from progmon.operators.schools import FOLLOWUP_SCHOOLS_SQL as followup_sql
+    fu = "CAST(f.n AS DOUBLE)"
+    return f"""WITH k AS ({NATIONAL_KPIS_SQL}),
+f AS (SELECT count(*) AS n FROM ({followup_sql})),
+t AS ({WEEKLY_TREND_SQL})
+SELECT 'coverage_pct' AS kpi, k.coverage_pct AS value,
+       {_status_sql('k.coverage_pct', COVERAGE_GREEN, COVERAGE_AMBER, 'neutral')} AS status FROM k
+UNION ALL SELECT 'avg_participation', k.avg_participation,
+       {_status_sql('k.avg_participation', ATTENDANCE_GREEN, ATTENDANCE_AMBER)} FROM k
+UNION ALL SELECT 'followup_schools', {fu},
+       CASE WHEN f.n <= {FOLLOWUP_GREEN} THEN 'green' WHEN f.n <= {FOLLOWUP_AMBER} THEN 'amber' ELSE 'red' END FROM f
+UNION ALL SELECT 'ht_present_pct', k.ht_present_pct,
+       {_status_sql('k.ht_present_pct', HEADTEACHER_GREEN, HEADTEACHER_AMBER)} FROM k
+UNION ALL SELECT 'disability_rate', k.disability_rate,
+       {_status_sql('k.disability_rate', DISABILITY_GREEN, DISABILITY_AMBER)} FROM k
+UNION ALL SELECT 'weekly_trend', CAST(NULL AS DOUBLE),
+       CASE t.trend WHEN 'increasing' THEN 'green' WHEN 'declining' THEN 'red' ELSE 'amber' END FROM t"""
+
+
+KPI_STATUS_SQL = _kpi_status_sql()

@@ -125,3 +125,23 @@ SELECT submission_id, school, region, district, strftime(session_date, '%Y-%m-%d
        CASE WHEN disability_included THEN 'Yes' WHEN NOT disability_included THEN 'No' ELSE 'N/A' END AS disability,
        term, {band_sql('participation_pct', [50, 75])} AS attend_band
 FROM held"""
+
+_RECORD_TEXT = " OR ".join(
+    f"contains(lower(CAST({c} AS VARCHAR)), 'school')" for c in RECORD_COLUMNS)
+
+# Records mentioning 'school' anywhere, with a rate from 50 to 100 (the registered search).
+TABLE_SEARCH_SQL = f"""SELECT submission_id, school, region, date, session, attend_pct
+FROM ({SUBMISSION_RECORDS_SQL})
+WHERE coalesce({_RECORD_TEXT}, FALSE) AND attend_pct BETWEEN 50 AND 100"""
+
+
+def _report_page_sql() -> str:
+    from progmon.operators.regional import REGIONAL_SCORECARD_SQL
+    return f"""WITH sc AS ({REGIONAL_SCORECARD_SQL}),
+o AS (SELECT sc.*, CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, g.region_order) AS INTEGER) AS position
+      FROM sc JOIN region_registry g ON sc.region = g.region)
+SELECT * FROM o WHERE position BETWEEN 1 AND 16"""
+
+
+# Page 1 of the regional scorecard by score, highest first (the registered page).
+REPORT_PAGE_SQL = _report_page_sql()

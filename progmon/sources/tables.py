@@ -65,3 +65,9 @@ def national_total(registry: DataFrame) -> DataFrame:
     """One row: the registry's school total (the coverage denominator) and region count."""
     return registry.agg(F.coalesce(F.sum("region_total"), F.lit(0)).cast("long").alias("national_total"),
                         F.count(F.lit(1)).cast("long").alias("regions"))
+
+
+# DuckDB reference SQL of the registry total.
+NATIONAL_TOTAL_SQL = """SELECT CAST(coalesce(sum(region_total), 0) AS BIGINT) AS national_total,
+       CAST(count(*) AS BIGINT) AS regions
+FROM region_registry"""
