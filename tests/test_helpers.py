@@ -20,7 +20,7 @@ def test_rounding_ties_go_to_even_digit(spark):
     assert rows[7].b == 2.67  # 2.675 is stored just below the tie
 
 
-def test_rounding_matches_decimal_reference(spark):
+def test_rounding_matches_decimal_brute_force(spark):
     rng = random.Random(7)
     pairs = [(rng.randint(0, 800), rng.randint(1, 800)) for _ in range(3000)]
     df = spark.createDataFrame(pairs, "a int, b int").select(
