@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from progmon.functions.exprs import exact_mean_tenths
+from progmon.functions.exprs import exact_mean_tenths, week_start
 from progmon.operators.curriculum import mark_extremes, stage_of, theme_counts, theme_domain
 from progmon.operators.national import kpis_from_partials, national_total_value, school_partials
-from progmon.functions.sqltext import mean_tenths_sql, pct_true_sql, r1_sql
+from progmon.functions.sqltext import mean_tenths_sql, pct_true_sql, r1_sql, week_start_sql
 from progmon.operators.prepare import FACTS_CTE, HELD
 from progmon.operators.regional import (
     coverage_from_metrics, metrics_from_partials, region_partials, scorecard_from_coverage,
@@ -223,3 +223,45 @@ SELECT academic_year, region,
        schools, coverage_pct, sessions_held, avg_attend AS avg_attend_pct, ht_pct,
        disab_pct AS inclusion_pct, score
 FROM s"""
+
+
+def followup_history(facts: DataFrame) -> DataFrame:
+    """Every (school, region) pair of every academic year with its follow-up status that
+    year (national scope): 'no_session', 'low_participation' or NULL when not listed."""
+    held = F.col("held_status") == HELD
+    pairs = (_dated(facts).withColumn("_held", held)
+             .groupBy(YEAR, "school", "region")
+             .agg(F.count_if(F.col("_held")).alias("sessions"),
+                  exact_mean_tenths("participation_pct", F.col("_held")).alias("avg_participation")))
+    name_held = F.max("sessions").over(Window.partitionBy(YEAR, "school")) > 0
+    reason = (F.when(~name_held, F.lit("no_session"))
+              .when((F.col("sessions") > 0) & (F.col("avg_participation") < LOW_PARTICIPATION_BELOW),
+                    F.lit("low_participation")))
+    return (pairs.withColumn("reason", reason)
+            .select(YEAR, "school", "region", "sessions", "avg_participation", "reason",
+                    F.col("reason").isNotNull().alias("on_list")))
+
+
+def region_weekly_sessions(facts: DataFrame) -> DataFrame:
+    """Held sessions per region and Sunday-start week over the whole history."""
+    rows = facts.where((F.col("held_status") == HELD) & F.col("region").isNotNull()
+                       & F.col("session_date").isNotNull())
+    return rows.groupBy("region", week_start("session_date").alias("week_start")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+
+
+FOLLOWUP_HISTORY_SQL = f"""WITH {FACTS_CTE},
+d AS (SELECT * FROM facts WHERE academic_year IS NOT NULL),
+p AS (SELECT academic_year, school, region, CAST(count_if(held_status = 'Held') AS BIGINT) AS sessions,
+             {mean_tenths_sql("CASE WHEN held_status = 'Held' THEN participation_pct END")} AS avg_participation
+      FROM d GROUP BY ALL),
+r AS (SELECT *, CASE WHEN max(sessions) OVER (PARTITION BY academic_year, school) = 0 THEN 'no_session'
+                     WHEN sessions > 0 AND avg_participation < 50 THEN 'low_participation' END AS reason
+      FROM p)
+SELECT academic_year, school, region, sessions, avg_participation, reason, reason IS NOT NULL AS on_list
+FROM r"""
+
+REGION_WEEKLY_SESSIONS_SQL = f"""WITH {FACTS_CTE}
+SELECT region, {week_start_sql('session_date')} AS week_start, CAST(count(*) AS BIGINT) AS n
+FROM facts WHERE held_status = 'Held' AND region IS NOT NULL AND session_date IS NOT NULL
+GROUP BY ALL"""

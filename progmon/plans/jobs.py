@@ -389,3 +389,11 @@ def refresh_dashboard(spark: SparkSession, base: str) -> DataFrame:
                                              storage.new_folder(spark, "facts"))
     return refresh.refresh_dashboard(spark, stored, _registry(spark, base), _catalogue(spark, base),
                                      Scope(), storage.new_folder(spark, "dashboard"))
+
+
+def followup_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.followup_history(_facts(spark, base))
+
+
+def region_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return history.region_weekly_sessions(_facts(spark, base))
