@@ -106,12 +106,17 @@ def write_quarantine(tagged: DataFrame, clean_path: str, quarantine_path: str) -
 
 
 def repeated_submissions(raw: DataFrame) -> DataFrame:
-    """Submission ids exported more than once, and whether all copies are identical."""
+    """Submission ids exported more than once, and whether all copies are identical.
+
+    Ids are counted first (only the id column is shuffled, partially aggregated); whole
+    rows are compared only for the few ids that repeat.
+    """
+    repeated = (raw.groupBy("submission_id").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
     everything = F.struct(*[F.col(c) for c in raw.columns])
-    return (raw.groupBy("submission_id")
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct(everything).alias("_variants"))
-            .where(F.col("copies") > 1)
+    variants = (raw.join(repeated.select("submission_id"), "submission_id", "left_semi")
+                .groupBy("submission_id").agg(F.count_distinct(everything).alias("_variants")))
+    return (repeated.join(variants, "submission_id")
             .select("submission_id", "copies", (F.col("_variants") == 1).alias("identical")))
 
 
