@@ -6,7 +6,8 @@ task. ``sequence_number`` instead range-partitions the input by the full orderin
 key is split across many partitions), counts rows per (partition, group) -- a table about
 as large as the number of groups plus the number of partitions -- turns those counts into
 offsets with a window partitioned by group (at most one row per partition per group), and
-adds the offset back to each row's place inside its partition.
+adds the offset back to each row's place inside its partition. The sorted, tagged rows
+are checkpointed once (to the session's checkpoint folder) because both steps read them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from progmon.plans.storage import storage_root
+
 
 def sequence_number(df: DataFrame, order: list[Column], partition_by: list[str] | None = None,
                     name: str = "position") -> DataFrame:
@@ -28,6 +31,11 @@ def sequence_number(df: DataFrame, order: list[Column], partition_by: list[str]
               .sortWithinPartitions(*sort_cols)
               .withColumn("_seq_part", F.spark_partition_id())
               .withColumn("_seq_mid", F.monotonically_increasing_id()))
+    # The rows and their ids are read twice (counts, then the join back). A reliable
+    # checkpoint computes them once and keeps both reads identical even when an executor
+    # is lost and a task re-runs.
+    storage_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     renamed = [f"_seq_g{i}" for i in range(len(groups))]
     counts = (tagged.groupBy(F.col("_seq_part").alias("_seq_p"),
                              *[F.col(g).alias(r) for g, r in zip(groups, renamed)])
