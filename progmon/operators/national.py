@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from progmon.functions.exprs import num_text, r1, tenths, week_start
 from progmon.operators.scope import Scope, all_scope, held_scope, held_within_all
-from progmon.operators.schools import followup_counts
+from progmon.operators.schools import followup_from_pairs
+from progmon.plans.storage import storage_root
 from progmon.functions.sqltext import mean_tenths_sql, pct_true_sql, r1_sql, week_start_sql
 from progmon.operators.prepare import FACTS_CTE
 
@@ -28,29 +29,32 @@ def national_total_value(registry: DataFrame) -> Column:
     return registry.agg(F.sum("region_total").cast("long")).scalar()
 
 
-def school_partials(facts: DataFrame, scope: Scope, keys: list[str] | None = None) -> DataFrame:
-    """Per school name (and ``keys``) of ALL: additive partials of every headline measure."""
-    held = F.col("_held")
+def _partial_aggs(held) -> list[Column]:
     sd = F.col("session_date")
 
     def when_held(c):
         return F.when(held, F.col(c))
 
+    return [F.count(F.lit(1)).alias("rows_all"),
+            F.count_if(held).alias("rows_held"),
+            F.sum(when_held("total_attended")).alias("students"),
+            F.sum(tenths(when_held("participation_pct"))).alias("pct_tenths"),
+            F.count(when_held("participation_pct")).alias("pct_n"),
+            F.count_if(held & F.col("headteacher_present")).alias("ht_true"),
+            F.count(when_held("headteacher_present")).alias("ht_known"),
+            F.count_if(held & F.col("gcc_present")).alias("gcc_true"),
+            F.count(when_held("gcc_present")).alias("gcc_known"),
+            F.count_if(held & F.col("disability_included")).alias("dis_true"),
+            F.count(when_held("disability_included")).alias("dis_known"),
+            F.max(F.when(held, sd)).alias("latest")]
+
+
+def school_partials(facts: DataFrame, scope: Scope, keys: list[str] | None = None) -> DataFrame:
+    """Per school name (and ``keys``) of ALL: additive partials of every headline measure."""
     return (all_scope(facts, scope)
             .withColumn("_held", held_within_all(scope))
             .groupBy(*(keys or []), "school")
-            .agg(F.count(F.lit(1)).alias("rows_all"),
-                 F.count_if(held).alias("rows_held"),
-                 F.sum(when_held("total_attended")).alias("students"),
-                 F.sum(tenths(when_held("participation_pct"))).alias("pct_tenths"),
-                 F.count(when_held("participation_pct")).alias("pct_n"),
-                 F.count_if(held & F.col("headteacher_present")).alias("ht_true"),
-                 F.count(when_held("headteacher_present")).alias("ht_known"),
-                 F.count_if(held & F.col("gcc_present")).alias("gcc_true"),
-                 F.count(when_held("gcc_present")).alias("gcc_known"),
-                 F.count_if(held & F.col("disability_included")).alias("dis_true"),
-                 F.count(when_held("disability_included")).alias("dis_known"),
-                 F.max(F.when(held, sd)).alias("latest")))
+            .agg(*_partial_aggs(F.col("_held"))))
 
 
 def kpis_from_partials(partials: DataFrame, total: Column, keys: list[str] | None = None) -> DataFrame:
@@ -95,15 +99,8 @@ def weekly_status_counts(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def weekly_trend(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
-    """Compare the held-session counts of the last two observed weeks.
-
-    Undated rows form one week that sorts after every dated week. The weekly table has one
-    row per calendar week; the last two are picked with ``max_by`` aggregates.
-    """
-    weeks = (held_scope(facts, scope)
-             .groupBy(week_start("session_date").alias("week"))
-             .agg(F.count(F.lit(1)).alias("n")))
+def trend_from_weeks(weeks: DataFrame) -> DataFrame:
+    """Trend row from weekly counts (``week``, ``n``); the NULL week sorts last."""
     key = F.struct(F.col("week").isNull().alias("undated"), F.col("week").alias("week"))
     last_key = weeks.agg(F.max(key)).scalar()
     item = F.struct(F.col("week").alias("week"), F.col("n").alias("n"))
@@ -119,9 +116,21 @@ def weekly_trend(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
                          F.col("prev.week").alias("prev_week"), prev_n.cast("long").alias("prev_n"))
 
 
-def _top_value(held: DataFrame, column: str, out: str) -> DataFrame:
-    """Most frequent value (NULL is a value); ties to the smallest, NULL after all values."""
-    counts = held.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+def weekly_trend(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """Compare the held-session counts of the last two observed weeks.
+
+    Undated rows form one week that sorts after every dated week. The weekly table has one
+    row per calendar week; the last two are picked with ``max_by`` aggregates.
+    """
+    weeks = (held_scope(facts, scope)
+             .groupBy(week_start("session_date").alias("week"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    return trend_from_weeks(weeks)
+
+
+def top_from_counts(counts: DataFrame, column: str, out: str) -> DataFrame:
+    """Most frequent value of ``counts`` (``column``, ``n``); ties to the smallest value,
+    NULL after all values; 'N/A' and 0 when there are no counts."""
     order = F.struct((-F.col("n")).alias("neg_n"), F.col(column).isNull().alias("is_null"),
                      F.col(column).alias("value"))
     best = counts.agg(F.min(order).alias("best"))
@@ -130,6 +139,11 @@ def _top_value(held: DataFrame, column: str, out: str) -> DataFrame:
                        F.when(found, -F.col("best.neg_n")).otherwise(F.lit(0)).cast("long").alias("n"))
 
 
+def _top_value(held: DataFrame, column: str, out: str) -> DataFrame:
+    counts = held.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return top_from_counts(counts, column, out)
+
+
 def top_session(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     return _top_value(held_scope(facts, scope), "session_clean", "top_session")
 
@@ -207,17 +221,62 @@ def _scalar(df: DataFrame, column: str) -> Column:
     return df.select(column).scalar()
 
 
+# Groupings the overview card needs, computed in one pass over the scope.
+_CARD_SETS = {"school": ["school"], "pair": ["school", "region"],
+              "session": ["session_clean"], "region": ["region"], "week": ["_week"]}
+_CARD_KEYS = ["school", "region", "session_clean", "_week"]
+
+
+def card_parts(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """One scan of the scope: per school, per (school, region), per session, per region and
+    per week, with a ``part`` label. The result has one row per school, pair, session,
+    region and week, so it is checkpointed once and every card figure is read from it."""
+    base = (all_scope(facts, scope)
+            .withColumn("_held", held_within_all(scope))
+            .withColumn("_week", week_start("session_date")))
+    flags = [F.grouping(k).alias(f"_g_{k}") for k in _CARD_KEYS]
+    parts = base.groupingSets(list(_CARD_SETS.values()), *_CARD_KEYS) \
+        .agg(*_partial_aggs(F.col("_held")), *flags)
+    label = None
+    for name, keys in _CARD_SETS.items():
+        cond = None
+        for k in _CARD_KEYS:
+            c = F.col(f"_g_{k}") == (0 if k in keys else 1)
+            cond = c if cond is None else cond & c
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    storage_root(facts.sparkSession)
+    return parts.withColumn("part", label).drop(*[f"_g_{k}" for k in _CARD_KEYS]) \
+        .checkpoint(eager=True)
+
+
 def national_overview_card(facts: DataFrame, registry: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """One row: headline figures, follow-up count, top session and region, trend, statuses."""
-    kpis = national_kpis(facts, registry, scope)
-    fu = followup_counts(facts, scope)
+    parts = card_parts(facts, scope)
+
+    def part(name):
+        return parts.where(F.col("part") == name)
+
+    kpis = kpis_from_partials(part("school"), national_total_value(registry))
+    pairs = part("pair").select(
+        "school", "region", F.col("rows_held").alias("sessions"),
+        F.try_divide(F.col("pct_tenths").cast("double"), F.col("pct_n") * 10.0).alias("avg_participation"),
+        F.col("latest").alias("last_session"))
+    followups = followup_from_pairs(pairs).agg(F.count(F.lit(1)).cast("long").alias("followup"))
+
+    def held_counts(name, column):
+        return part(name).where(F.col("rows_held") > 0).select(
+            F.col(column), F.col("rows_held").alias("n"))
+
+    top_s = top_from_counts(held_counts("session", "session_clean"), "session_clean", "top_session")
+    top_r = top_from_counts(held_counts("region", "region"), "region", "top_region")
+    trend = trend_from_weeks(held_counts("week", "_week").withColumnRenamed("_week", "week"))
     card = kpis.select(
         "schools_reporting", "coverage_pct", "total_sessions_held", "avg_participation",
         "ht_present_pct", "disability_rate", "latest_date", "total_students",
-        _scalar(fu, "followup").alias("followup_schools"),
-        _scalar(top_session(facts, scope), "top_session").alias("top_session"),
-        _scalar(top_region(facts, scope), "top_region").alias("top_region"),
-        _scalar(weekly_trend(facts, scope), "trend").alias("trend"))
+        _scalar(followups, "followup").alias("followup_schools"),
+        _scalar(top_s, "top_session").alias("top_session"),
+        _scalar(top_r, "top_region").alias("top_region"),
+        _scalar(trend, "trend").alias("trend"))
     return card.withColumns(status_columns())
 
 
