@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from progmon.operators.dimensions import small
 from progmon.operators.ordering import sequence_number
-from progmon.operators.prepare import FACTS_CTE, UNKNOWN, blank_to_null
+from progmon.operators.prepare import FACTS_CTE, UNKNOWN
 
 # Quality checks in report order.
 QUALITY_CHECKS = [
@@ -220,10 +220,6 @@ def school_name_clusters(identity: DataFrame) -> DataFrame:
             .select("region_key", "school_key", F.col("label").alias("cluster_key"), "cluster_size"))
 
 
-def raw_reports(raw: DataFrame) -> DataFrame:
-    """The raw reports with empty strings as NULL, as every quality check reads them."""
-    return blank_to_null(raw)
-
 
 # DuckDB reference SQL over the whole tables.
 FILTER_DOMAINS_SQL = f"""WITH {FACTS_CTE},

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from progmon.functions.exprs import (
-    band_index, exact_mean_tenths, num_text, pct_of_known, r0, r1, tenths,
+    band_index, exact_mean_tenths, num_text, pct_of_known, r0, r1,
 )
 from progmon.operators.ordering import number_small, sequence_number
 from progmon.operators.scope import Scope, all_scope, held_scope, held_within_all
@@ -340,7 +340,7 @@ __all__ = [
     "followup_counts", "school_summary", "school_summary_recent", "school_profile",
     "school_narrative", "school_quadrants", "quadrant_table", "priority_schools",
     "school_timeline", "school_gender_trend", "school_summary_bands", "summarise_schools",
-    "latest_date_rows", "tenths",
+    "latest_date_rows", "followup_from_pairs", "pair_stats", "number_followup",
 ]
 
 
