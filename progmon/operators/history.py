@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from progmon.functions.exprs import exact_mean_tenths, week_start
+from progmon.functions.exprs import exact_mean_tenths, r1, week_start
 from progmon.operators.curriculum import mark_extremes, stage_of, theme_counts, theme_domain
+from progmon.operators.dimensions import small
 from progmon.operators.national import kpis_from_partials, national_total_value, school_partials
 from progmon.functions.sqltext import mean_tenths_sql, pct_true_sql, r1_sql, week_start_sql
 from progmon.operators.prepare import FACTS_CTE, HELD
@@ -265,3 +266,28 @@ REGION_WEEKLY_SESSIONS_SQL = f"""WITH {FACTS_CTE}
 SELECT region, {week_start_sql('session_date')} AS week_start, CAST(count(*) AS BIGINT) AS n
 FROM facts WHERE held_status = 'Held' AND region IS NOT NULL AND session_date IS NOT NULL
 GROUP BY ALL"""
+
+
+def curriculum_completion(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per academic year and school name: catalogue sessions held at least once, and that
+    count as a share of the whole catalogue (r1). Sessions outside the catalogue do not
+    count; repeats of a session count once."""
+    sessions = small(catalogue.select("session_clean").distinct())
+    size = catalogue.select("session_clean").distinct().agg(F.count(F.lit(1))).scalar()
+    held = (_dated(facts).where((F.col("held_status") == HELD) & F.col("school").isNotNull())
+            .select(YEAR, "school", "session_clean").distinct()
+            .join(sessions, "session_clean"))
+    return (held.groupBy(YEAR, "school").agg(F.count(F.lit(1)).alias("sessions_covered"))
+            .withColumn("_size", size)
+            .select(YEAR, "school", "sessions_covered",
+                    r1(F.col("sessions_covered") / F.col("_size") * 100.0).alias("pct_covered")))
+
+
+CURRICULUM_COMPLETION_SQL = f"""WITH {FACTS_CTE},
+h AS (SELECT DISTINCT f.academic_year, f.school, f.session_clean FROM facts f
+      JOIN (SELECT DISTINCT session_clean FROM session_catalogue) c ON f.session_clean = c.session_clean
+      WHERE f.held_status = 'Held' AND f.academic_year IS NOT NULL AND f.school IS NOT NULL),
+g AS (SELECT academic_year, school, CAST(count(*) AS BIGINT) AS sessions_covered FROM h GROUP BY ALL)
+SELECT academic_year, school, sessions_covered,
+       {r1_sql('CAST(sessions_covered AS DOUBLE) / (SELECT count(DISTINCT session_clean) FROM session_catalogue) * 100.0')} AS pct_covered
+FROM g"""

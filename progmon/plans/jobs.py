@@ -397,3 +397,7 @@ def followup_history(spark: SparkSession, base: str) -> DataFrame:
 
 def region_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
     return history.region_weekly_sessions(_facts(spark, base))
+
+
+def curriculum_completion(spark: SparkSession, base: str) -> DataFrame:
+    return history.curriculum_completion(_facts(spark, base), _catalogue(spark, base))
