@@ -1,17 +1,23 @@
 """Upserting arrival batches of reports into the stored fact table, restartable.
 
+The table is partitioned by academic year and, inside a year, by the month of the session
+(``session_month``). Copies of a form are identical, so a submission id always lives in
+one (year, month) partition, and a monthly batch touches only the few months its rows fall
+in (the current ones plus those of late rows) -- only those partitions are rewritten.
+
 Layout under the table folder (nothing is ever overwritten or deleted):
 
-* ``parts/b<batch>-<run>/academic_year=.../`` -- the rewritten year partitions of a batch;
-* ``manifests/b<batch>-<run>/`` -- a one-file table (academic_year, parts folder, batch)
-  naming, for every year, the folder that holds its current rows. Its file appears only
-  when Spark commits the write, so a readable manifest is a committed batch.
+* ``parts/b<batch>-<run>/academic_year=.../session_month=.../`` -- rewritten partitions;
+* ``manifests/b<batch>-<run>/`` -- a one-file table (academic_year, session_month, parts
+  folder, batch) naming, for every partition, the folder that holds its current rows. Its
+  file appears only when Spark commits the write, so a readable manifest is a committed
+  batch.
 
 Applying batch ``b``: the latest committed manifest gives the current table; a batch at or
 below its number is skipped (re-running is a no-op). Otherwise the batch's facts (one row
-per submission id) replace same-id rows in just the years the batch touches, and a new
-manifest commits the result. A stop mid-batch leaves no committed manifest, so the next
-run redoes that batch from the last commit. Untouched years are never rewritten.
+per submission id) replace same-id rows in just the partitions the batch touches, and a
+new manifest commits the result. A stop mid-batch leaves no committed manifest, so the
+next run redoes that batch from the last commit.
 """
 
 from __future__ import annotations
@@ -19,20 +25,22 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from progmon.operators.prepare import prepare
 
 YEAR = "academic_year"
+MONTH = "session_month"
+KEYS = [YEAR, MONTH]
 
 
 def _committed(spark: SparkSession, table: str):
-    """(batch number, [(year, parts folder)]) of the latest committed batch, or None.
+    """(batch number, [((year, month), parts folder)]) of the latest committed batch.
 
     Manifests are single-file tables; the file appears only when Spark commits the write,
-    so every manifest that can be read is a committed batch.
+    so every manifest that can be read is a committed batch. None before the first commit.
     """
     try:
         rows = spark.read.parquet(f"{table}/manifests/*").collect()
@@ -41,19 +49,27 @@ def _committed(spark: SparkSession, table: str):
     if not rows:
         return None
     last = max(r.batch for r in rows)
-    return last, [(r[YEAR], r.folder) for r in rows if r.batch == last]
+    return last, [((r[YEAR], r[MONTH]), r.folder) for r in rows if r.batch == last]
+
+
+def _is(key) -> Column:
+    year, month = key
+    return F.col(YEAR).eqNullSafe(F.lit(year)) & F.col(MONTH).eqNullSafe(F.lit(month))
 
 
-def _read(spark: SparkSession, state) -> DataFrame | None:
+def _read(spark: SparkSession, state, schema=None) -> DataFrame | None:
+    """The current rows; with ``schema`` (data and partition columns) no file footer is
+    read to infer it, which matters as the number of part folders grows."""
     if state is None:
         return None
     parts = None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     for folder in sorted({f for _, f in state[1]}):
         cond = F.lit(False)
-        for year, f in state[1]:
+        for key, f in state[1]:
             if f == folder:
-                cond = cond | F.col(YEAR).eqNullSafe(F.lit(year))
-        df = spark.read.parquet(folder).where(cond)
+                cond = cond | _is(key)
+        df = reader.parquet(folder).where(cond)
         parts = df if parts is None else parts.unionByName(df)
     return parts
 
@@ -63,16 +79,22 @@ def current_table(spark: SparkSession, table: str) -> DataFrame | None:
     return _read(spark, _committed(spark, table))
 
 
-def _written_years(spark: SparkSession, folder: str) -> list[str | None]:
-    """Year partitions present in a written folder, from its file paths (no job runs)."""
-    years = set()
+def _partition_value(piece: str):
+    # file URIs escape the partition escape again: decode both layers
+    value = unquote(unquote(piece.split("=", 1)[1]))
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
+def _written_partitions(spark: SparkSession, folder: str) -> list:
+    """(year, month) partitions present in a written folder, from its file paths."""
+    keys = set()
     for path in spark.read.parquet(folder).inputFiles():
-        for piece in path.split("/"):
-            if piece.startswith(YEAR + "="):
-                # file URIs escape the partition escape again: decode both layers
-                value = unquote(unquote(piece.split("=", 1)[1]))
-                years.add(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
-    return sorted(years, key=lambda y: (y is None, y or ""))
+        pieces = path.split("/")
+        year = [p for p in pieces if p.startswith(YEAR + "=")]
+        month = [p for p in pieces if p.startswith(MONTH + "=")]
+        if year and month:
+            keys.add((_partition_value(year[0]), _partition_value(month[0])))
+    return sorted(keys, key=lambda k: tuple((v is None, v or "") for v in k))
 
 
 def apply_batch(spark: SparkSession, table: str, batch: int, reports: DataFrame, state=None):
@@ -87,22 +109,25 @@ def apply_batch(spark: SparkSession, table: str, batch: int, reports: DataFrame,
     if state is not None and batch <= state[0]:
         return state
     run = f"b{batch:06d}-{uuid.uuid4().hex[:8]}"
-    incoming = prepare(reports, with_week=False).dropDuplicates(["submission_id"])
-    previous = _read(spark, state)
+    incoming = (prepare(reports, with_week=False).dropDuplicates(["submission_id"])
+                .withColumn(MONTH, F.date_format("session_date", "yyyy-MM")))
+    previous = _read(spark, state, incoming.schema)
     if previous is not None:
-        touched = incoming.select(YEAR).distinct()
-        kept = (previous.join(touched, previous[YEAR].eqNullSafe(touched[YEAR]), "left_semi")
+        touched = incoming.select(*KEYS).distinct()
+        same = [previous[k].eqNullSafe(touched[k]) for k in KEYS]
+        kept = (previous.join(touched, same, "left_semi")
                 .join(incoming.select("submission_id"), "submission_id", "left_anti"))
         rows = kept.unionByName(incoming.select(*previous.columns))
     else:
         rows = incoming
     parts = f"{table}/parts/{run}"
-    rows.write.mode("errorifexists").partitionBy(YEAR).parquet(parts)
-    years = _written_years(spark, parts)
-    entries = [(y, parts) for y in years]
+    rows.write.mode("errorifexists").partitionBy(*KEYS).parquet(parts)
+    written = _written_partitions(spark, parts)
+    entries = [(k, parts) for k in written]
     if state is not None:
-        entries += [(y, f) for y, f in state[1] if y not in years]
-    manifest = spark.createDataFrame(entries, f"{YEAR} string, folder string") \
+        entries += [(k, f) for k, f in state[1] if k not in written]
+    manifest = spark.createDataFrame([(y, m, f) for (y, m), f in entries],
+                                     f"{YEAR} string, {MONTH} string, folder string") \
         .withColumn("batch", F.lit(batch))
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{table}/manifests/{run}")
     return batch, entries
