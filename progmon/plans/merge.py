@@ -3,7 +3,9 @@
 The table is partitioned by academic year and, inside a year, by the month of the session
 (``session_month``). Copies of a form are identical, so a submission id always lives in
 one (year, month) partition, and a monthly batch touches only the few months its rows fall
-in (the current ones plus those of late rows) -- only those partitions are rewritten.
+in (the current ones plus those of late rows). Those keys are collected first (a handful
+of values), so only those partitions are read -- pruned by literal partition filters --
+and rewritten; the rest of the table is never scanned.
 
 Layout under the table folder (nothing is ever overwritten or deleted):
 
@@ -23,7 +25,6 @@ next run redoes that batch from the last commit.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +58,20 @@ def _is(key) -> Column:
     return F.col(YEAR).eqNullSafe(F.lit(year)) & F.col(MONTH).eqNullSafe(F.lit(month))
 
 
-def _read(spark: SparkSession, state, schema=None) -> DataFrame | None:
-    """The current rows; with ``schema`` (data and partition columns) no file footer is
-    read to infer it, which matters as the number of part folders grows."""
+def _read(spark: SparkSession, state, schema=None, only=None) -> DataFrame | None:
+    """The current rows, or those of the partitions ``only``; the partition values are
+    literals, so Spark prunes every other partition before reading. With ``schema`` (data
+    and partition columns) no file footer is read to infer it."""
     if state is None:
         return None
+    entries = [(k, f) for k, f in state[1] if only is None or k in only]
+    if not entries:
+        return None
     parts = None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    for folder in sorted({f for _, f in state[1]}):
+    for folder in sorted({f for _, f in entries}):
         cond = F.lit(False)
-        for key, f in state[1]:
+        for key, f in entries:
             if f == folder:
                 cond = cond | _is(key)
         df = reader.parquet(folder).where(cond)
@@ -79,24 +84,6 @@ def current_table(spark: SparkSession, table: str) -> DataFrame | None:
     return _read(spark, _committed(spark, table))
 
 
-def _partition_value(piece: str):
-    # file URIs escape the partition escape again: decode both layers
-    value = unquote(unquote(piece.split("=", 1)[1]))
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
-
-
-def _written_partitions(spark: SparkSession, folder: str) -> list:
-    """(year, month) partitions present in a written folder, from its file paths."""
-    keys = set()
-    for path in spark.read.parquet(folder).inputFiles():
-        pieces = path.split("/")
-        year = [p for p in pieces if p.startswith(YEAR + "=")]
-        month = [p for p in pieces if p.startswith(MONTH + "=")]
-        if year and month:
-            keys.add((_partition_value(year[0]), _partition_value(month[0])))
-    return sorted(keys, key=lambda k: tuple((v is None, v or "") for v in k))
-
-
 def apply_batch(spark: SparkSession, table: str, batch: int, reports: DataFrame, state=None):
     """Upsert one batch of raw reports by submission_id.
 
@@ -111,18 +98,17 @@ def apply_batch(spark: SparkSession, table: str, batch: int, reports: DataFrame,
     run = f"b{batch:06d}-{uuid.uuid4().hex[:8]}"
     incoming = (prepare(reports, with_week=False).dropDuplicates(["submission_id"])
                 .withColumn(MONTH, F.date_format("session_date", "yyyy-MM")))
-    previous = _read(spark, state, incoming.schema)
+    # the few (year, month) partitions this batch touches, known before anything is read
+    touched = [tuple(r) for r in incoming.select(*KEYS).distinct().collect()]
+    previous = _read(spark, state, incoming.schema, only=set(touched))
     if previous is not None:
-        touched = incoming.select(*KEYS).distinct()
-        same = [previous[k].eqNullSafe(touched[k]) for k in KEYS]
-        kept = (previous.join(touched, same, "left_semi")
-                .join(incoming.select("submission_id"), "submission_id", "left_anti"))
+        kept = previous.join(incoming.select("submission_id"), "submission_id", "left_anti")
         rows = kept.unionByName(incoming.select(*previous.columns))
     else:
         rows = incoming
     parts = f"{table}/parts/{run}"
     rows.write.mode("errorifexists").partitionBy(*KEYS).parquet(parts)
-    written = _written_partitions(spark, parts)
+    written = sorted(touched, key=lambda k: tuple((v is None, v or "") for v in k))
     entries = [(k, parts) for k in written]
     if state is not None:
         entries += [(k, f) for k, f in state[1] if k not in written]
