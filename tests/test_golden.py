@@ -163,3 +163,17 @@ def test_empty_scope(facts, registry):
     assert (row.schools_reporting, row.total_sessions_held, row.avg_participation) == (0, 0, None)
     assert national.weekly_trend(facts, empty).collect()[0].trend == "developing"
     assert national.top_session(facts, empty).collect()[0].top_session == "N/A"
+
+
+def test_report_pages(facts, registry):
+    from progmon.operators import records
+    first = records.records_page(facts, SCOPE, sort_by="attend_pct", descending=True, page=1).collect()
+    assert [r.position for r in first] == list(range(1, 9))
+    rates = [r.attend_pct for r in sorted(first, key=lambda r: r.position)]
+    known = [x for x in rates if x is not None]
+    assert rates == known + [None] * (len(rates) - len(known))
+    assert known == sorted(known, reverse=True)
+    assert records.records_page(facts, SCOPE, page=2).count() == 0
+    card = records.scorecard_page(facts, registry, SCOPE, sort_by="score", descending=True).collect()
+    assert [r.region for r in sorted(card, key=lambda r: r.position)] == ["North", "South", "West"]
+    assert records.scorecard_page(facts, registry, SCOPE, page=2).count() == 0
