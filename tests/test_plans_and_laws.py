@@ -92,3 +92,20 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, facts):
         a = [tuple(r) for r in build(facts).collect()]
         b = [tuple(r) for r in build(shuffled).collect()]
         same_rows(a, b, rel=0.0)
+
+
+@pytest.mark.parametrize("scope", [Scope(region="Amberfield"), Scope(region="AMBERFIELD"),
+                                   Scope(session="Session 2"), Scope(year=None, region="Amberfield ")])
+def test_scope_filters_are_exact(facts, data_root, scope):
+    from tests.oracle import duck_rows
+    from progmon.operators.prepare import FACTS_CTE
+    conds = ["held_status = 'Held'"]
+    if scope.year is not None:
+        conds.append(f"academic_year = '{scope.year}'")
+    if scope.region is not None:
+        conds.append(f"region = '{scope.region}'")
+    if scope.session is not None:
+        conds.append(f"session_clean = '{scope.session}'")
+    _, want = duck_rows(f"{data_root}/odd", f"WITH {FACTS_CTE} SELECT count(*) FROM facts WHERE "
+                        + " AND ".join(conds))
+    assert held_scope(facts, scope).count() == want[0][0]
