@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import ahocorasick
@@ -126,6 +127,13 @@ class PieceModel:
         return (text.removeprefix(b" ") if spaced else text).decode("utf-8", "each-byte")
 
 
+@lru_cache(1)
+def piece_model(model: bytes) -> tuple[PieceModel, UnitTable]:
+    """The model and the units it has met, one for all tasks that a Python worker runs."""
+    own = PieceModel(model)
+    return own, UnitTable(lambda units: [own.encode(" " + unit) for unit in units])
+
+
 def units_of(text: str | None) -> list[str]:
     """Parts of a text that are encoded alone, each without the one space before it."""
     if not text:
@@ -146,8 +154,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = PieceModel(model)
-        table = UnitTable(lambda units: [own.encode(" " + unit) for unit in units])
+        _, table = piece_model(model)
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(at, BATCH_ROWS)
@@ -164,7 +171,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = PieceModel(model)
+        own, _ = piece_model(model)
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(at, BATCH_ROWS)
