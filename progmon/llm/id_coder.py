@@ -62,7 +62,7 @@ class _Model:
         while (full := self.gates.sum(1) > MOST_GATES).any():
             self.gates[full] >>= 1
         self.gates |= self.gates == 0
-        self.counts += np.bincount(ids, minlength=len(self.counts)) * LEARN
+        np.add.at(self.counts, ids, LEARN)
         if int(self.sums[-1]) + 16 * LEARN * len(ids) > MOST_COUNTS:
             self.counts = (self.counts >> 1) | 1
         self.before, self.last, self.step = self.last, ids, self.step + 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -44,6 +45,23 @@ def _units(text: str | None, special: list[str]) -> list[str]:
     return [first, *map(" ".__add__, rest)] if first else [text]
 
 
+class _Encoder:
+    """A tokenizer with the ids of the units it has met."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._own = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self._own.get_added_tokens_decoder().values()]
+        self.alphabet = self._own.get_vocab_size()
+        self.table = UnitTable(lambda units: [e.ids for e in self._own.encode_batch_fast(units, add_special_tokens=False)], 1_000_000)
+
+
+@lru_cache(1)
+def _encoder(definition: str) -> _Encoder:
+    """One for all tasks that a Python worker runs."""
+    return _Encoder(definition)
+
+
 def write_archive(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
     """Encode ``docs`` (doc_id, text) into a new archive in ``folder``.
 
@@ -55,22 +73,18 @@ def write_archive(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(definition)
-        special = [t.content for t in own.get_added_tokens_decoder().values()]
-        alphabet = own.get_vocab_size()
-        table = UnitTable(lambda units: [e.ids for e in own.encode_batch(units, add_special_tokens=False)])
+        own = _encoder(definition)
         part, block, names, lengths, ids, size = TaskContext.get().partitionId(), 0, [], [], [], 0
 
         def packed() -> pa.RecordBatch:
             row = {"part": part, "block": block, "doc_ids": names, "lengths": lengths,
-                   "ids": encode_block(np.concatenate(ids), alphabet)}
+                   "ids": encode_block(np.concatenate(ids), own.alphabet)}
             return pa.RecordBatch.from_pylist([row], ARROW)
 
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 rows = batch.slice(at, BATCH_ROWS)
-                found = table.ids(_units(text.as_py(), special) for text in rows.column(1))
+                found = own.table.ids(_units(text.as_py(), own.special) for text in rows.column(1))
                 ends, values = found.offsets.to_numpy(), found.values.to_numpy()
                 for name, start, end in zip(rows.column(0).to_pylist(), ends, ends[1:]):
                     names.append(name)
