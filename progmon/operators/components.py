@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     empty result. Nodes without links are not returned.
     """
     storage_root(links.sparkSession)
-    ends = links.where(F.col("a") != F.col("b")).select("a", "b")
+    ends = links.where(F.col("a") != F.col("b")).select("a", "b").checkpoint()
     ends = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
     found = None
     while True:
