@@ -321,12 +321,12 @@ def national_narrative(facts: DataFrame, registry: DataFrame, scope: Scope = Sco
         num_text("schools_reporting", 0, grouping=True),
         F.lit(" schools have submitted reports, a coverage of "), num_text("coverage_pct", 1),
         F.lit("% of the schools in the programme. They held "),
-        num_text("total_sessions_held", 0, grouping=True),
+        num_text("total_sessions_held", 0),
         F.lit(" sessions with an average attendance of "), num_text("avg_participation", 1),
         F.lit("%. The most delivered session is "), txt("top_session"),
         F.lit(" and the most active region is "), txt("top_region"),
         F.lit(". Weekly activity is "), txt("trend"), F.lit("; "),
-        num_text("followup_schools", 0, grouping=True),
+        num_text("followup_schools", 0),
         F.lit(" schools need follow-up. Latest session: "), date_text, F.lit("."))
     return card.select(text.alias("narrative"), date_text.alias("latest_date_text"))
 

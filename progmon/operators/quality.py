@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from progmon.operators.components import connected_components
 from progmon.operators.dimensions import small
 from progmon.operators.ordering import sequence_number
 from progmon.operators.prepare import FACTS_CTE, UNKNOWN
@@ -186,38 +187,21 @@ def one_edit_links(nodes: DataFrame) -> DataFrame:
     return substitutions.unionByName(indels).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node name of each node's component, by iterative min-label propagation.
+def school_name_clusters(identity: DataFrame) -> DataFrame:
+    """Clusters of normalised school names within a region linked by single edits.
 
-    Each round joins labels across edges and keeps the minimum; lineage is cut with
-    ``checkpoint()`` (reliable storage) every round. Rounds are bounded by the component
-    diameter; one small count per round decides convergence.
+    Chains of single edits of any length join; the smallest name stands for its cluster.
     """
-    both = edges.select("region_key", "a", "b").unionByName(
-        edges.select("region_key", F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("region_key", "school_key", F.col("school_key").alias("label"))
-    for _ in range(max_rounds):
-        offered = (both.join(labels.select("region_key", F.col("school_key").alias("a"), "label"),
-                             ["region_key", "a"])
-                   .select("region_key", F.col("b").alias("school_key"), "label"))
-        nxt = (labels.unionByName(offered).groupBy("region_key", "school_key")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), ["region_key", "school_key"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError("component labels did not converge")
-
-
-def school_name_clusters(identity: DataFrame) -> DataFrame:
-    """Clusters of normalised school names within a region linked by single edits."""
     nodes = (identity.where(F.col("region_key").isNotNull())
              .select("region_key", "school_key").distinct())
-    labels = connected_labels(nodes, one_edit_links(nodes))
-    sizes = labels.groupBy("region_key", "label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, ["region_key", "label"])
-            .select("region_key", "school_key", F.col("label").alias("cluster_key"), "cluster_size"))
+    name = lambda end: F.struct("region_key", F.col(end).alias("school_key")).alias(end)
+    roots = connected_components(one_edit_links(nodes).select(name("a"), name("b")))
+    roots = roots.select("node.*", F.col("component.school_key").alias("root"))
+    labels = (nodes.join(roots, ["region_key", "school_key"], "left")
+              .select("region_key", "school_key", F.coalesce("root", "school_key").alias("cluster_key")))
+    sizes = labels.groupBy("region_key", "cluster_key").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (labels.join(sizes, ["region_key", "cluster_key"])
+            .select("region_key", "school_key", "cluster_key", "cluster_size"))
 
 
 
