@@ -10,21 +10,23 @@ and rewritten; the rest of the table is never scanned.
 Layout under the table folder (nothing is ever overwritten or deleted):
 
 * ``parts/b<batch>-<run>/academic_year=.../session_month=.../`` -- rewritten partitions;
-* ``manifests/b<batch>-<run>/`` -- a one-file table (academic_year, session_month, parts
-  folder, batch) naming, for every partition, the folder that holds its current rows. Its
-  file appears only when Spark commits the write, so a readable manifest is a committed
-  batch.
-
-Applying batch ``b``: the latest committed manifest gives the current table; a batch at or
-below its number is skipped (re-running is a no-op). Otherwise the batch's facts (one row
-per submission id) replace same-id rows in just the partitions the batch touches, and a
-new manifest commits the result. A stop mid-batch leaves no committed manifest, so the
-next run redoes that batch from the last commit.
+* ``manifests/sequence=<n>/run=<id>/`` -- a one-file table (academic_year, session_month,
+  parts folder, applied batches) naming, for every partition, the folder that holds its
+  current rows. Its file appears only when Spark commits the write, so a readable manifest
+  is a committed batch, and the one with the greatest sequence is the current table.
+
+Applying a batch: one that the manifest lists as applied is skipped, so re-running is a
+no-op and batches may arrive in any order. Otherwise the batch's facts (one row per
+submission id) replace same-id rows in just the partitions the batch touches, and a new
+manifest commits the result. A stop mid-batch leaves no committed manifest, so the next run
+redoes that batch from the last commit. One writer at a time: two manifests with the same
+sequence are an error, never a mixed table.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +37,33 @@ from progmon.operators.prepare import prepare
 YEAR = "academic_year"
 MONTH = "session_month"
 KEYS = [YEAR, MONTH]
+MANIFEST = f"{YEAR} string, {MONTH} string, folder string, applied array<int>"
 
 
-def _committed(spark: SparkSession, table: str):
-    """(batch number, [((year, month), parts folder)]) of the latest committed batch.
+@dataclass(frozen=True)
+class Committed:
+    """What the newest manifest says: batches applied, and (partition, folder) pairs."""
 
-    Manifests are single-file tables; the file appears only when Spark commits the write,
-    so every manifest that can be read is a committed batch. None before the first commit.
-    """
+    sequence: int
+    applied: frozenset[int]
+    entries: list[tuple[tuple[str | None, str | None], str]]
+
+
+def _committed(spark: SparkSession, table: str) -> Committed | None:
+    """The newest manifest, or None before the first commit. Any other failure to read is raised."""
     try:
-        rows = spark.read.parquet(f"{table}/manifests/*").collect()
-    except AnalysisException:
-        return None
-    if not rows:
+        manifests = spark.read.schema(MANIFEST + ", sequence int, run string").parquet(f"{table}/manifests")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = manifests.agg(F.max("sequence")).first()[0]
+    if last is None:
         return None
-    last = max(r.batch for r in rows)
-    return last, [((r[YEAR], r[MONTH]), r.folder) for r in rows if r.batch == last]
+    rows = manifests.where(F.col("sequence") == last).collect()  # a row for each month of data
+    if len({r.run for r in rows}) > 1:
+        raise RuntimeError(f"two writers committed manifest {last} of {table}")
+    return Committed(last, frozenset(rows[0].applied), [((r[YEAR], r[MONTH]), r.folder) for r in rows])
 
 
 def _is(key) -> Column:
@@ -64,7 +77,7 @@ def _read(spark: SparkSession, state, schema=None, only=None) -> DataFrame | Non
     and partition columns) no file footer is read to infer it."""
     if state is None:
         return None
-    entries = [(k, f) for k, f in state[1] if only is None or k in only]
+    entries = [(k, f) for k, f in state.entries if only is None or k in only]
     if not entries:
         return None
     parts = None
@@ -93,7 +106,7 @@ def apply_batch(spark: SparkSession, table: str, batch: int, reports: DataFrame,
     """
     if state is None:
         state = _committed(spark, table)
-    if state is not None and batch <= state[0]:
+    if state is not None and batch in state.applied:
         return state
     run = f"b{batch:06d}-{uuid.uuid4().hex[:8]}"
     incoming = (prepare(reports, with_week=False).dropDuplicates(["submission_id"])
@@ -111,12 +124,12 @@ def apply_batch(spark: SparkSession, table: str, batch: int, reports: DataFrame,
     written = sorted(touched, key=lambda k: tuple((v is None, v or "") for v in k))
     entries = [(k, parts) for k in written]
     if state is not None:
-        entries += [(k, f) for k, f in state[1] if k not in written]
-    manifest = spark.createDataFrame([(y, m, f) for (y, m), f in entries],
-                                     f"{YEAR} string, {MONTH} string, folder string") \
-        .withColumn("batch", F.lit(batch))
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{table}/manifests/{run}")
-    return batch, entries
+        entries += [(k, f) for k, f in state.entries if k not in written]
+    applied = sorted({batch} | (state.applied if state else set()))
+    sequence = state.sequence + 1 if state else 1
+    manifest = spark.createDataFrame([(y, m, f, applied) for (y, m), f in entries], MANIFEST)
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{table}/manifests/sequence={sequence}/run={run}")
+    return Committed(sequence, frozenset(applied), entries)
 
 
 def merge_report_batches(spark: SparkSession, table: str,

@@ -1,5 +1,6 @@
 """Batch upserts with restarts, and the streaming jobs, against one clean batch run."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from progmon.operators import national, schools
@@ -27,6 +28,25 @@ def test_merge_is_idempotent_and_restartable(spark, tmp_path):
     assert sorted(_cols(again).collect()) == sorted(expected)
 
 
+def test_batches_apply_in_any_order_and_once(spark, tmp_path):
+    raw = golden.reports(spark)
+    parts = {1: raw.where("submission_id <= 3"), 3: raw.where("submission_id > 6"),
+             2: raw.where("submission_id BETWEEN 4 AND 6")}
+    table = str(tmp_path / "facts")
+    for number, part in parts.items():  # 1, 3, 2
+        got = merge_report_batches(spark, table, [(number, part)])
+    got = merge_report_batches(spark, table, [(2, parts[2])])
+    assert sorted(_cols(got).collect()) == sorted(_cols(prepare(raw, with_week=False)).collect())
+
+
+def test_unreadable_manifest_is_an_error_not_an_empty_table(spark, tmp_path):
+    broken = tmp_path / "facts" / "manifests" / "sequence=1" / "run=x"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_bytes(b"made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        merge_report_batches(spark, str(tmp_path / "facts"), [(1, golden.reports(spark))])
+
+
 def _drop(df, folder):
     df.coalesce(1).write.mode("append").parquet(folder)
 
