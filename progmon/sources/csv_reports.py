@@ -2,12 +2,15 @@
 
 Exports are headed, comma-separated, double-quote quoted, with ``NA`` for missing values.
 Each header may carry a fixed form prefix, and exports may carry extra columns. The header
-is read first (one line), checked and mapped, and the data is then read with a declared
-all-text schema, so no inference pass scans the files.
+line of every file is read first, as written, and checked. Files with the same header are
+then read together with a declared all-text schema, and the groups are joined by column
+name, so files may order their columns differently.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -41,11 +44,19 @@ def read_report_exports(spark: SparkSession, paths: list[str], prefix: str | Non
                         multi_line: bool = True) -> DataFrame:
     """Typed raw reports from CSV exports: the known columns with their types (a number
     that is not an integer becomes NULL), extra columns as text, NA and empty as NULL."""
-    headers = _reader(spark, multi_line).csv(paths).columns
-    names = unprefixed_names(headers, prefix)
-    text = StructType([StructField(h, StringType(), True) for h in headers])
-    df = _reader(spark, multi_line).schema(text).csv(paths).toDF(*names)
-    types = dict(RAW_SCHEMA)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for (path,) in spark.read.format("binaryFile").load(paths).where("length > 0").select("path").orderBy("path").collect():
+        line = spark.read.text(path).first()[0]
+        groups.setdefault(tuple(next(csv.reader([line.removeprefix("\ufeff").rstrip("\r")]))), []).append(path)
+    checked = [(unprefixed_names(list(headers), prefix), files) for headers, files in groups.items()]
+    if not checked:
+        raise ValueError("no export has a header")
+    df = None
+    for names, files in checked:
+        text = StructType([StructField(f"c{i}", StringType(), True) for i in range(len(names))])
+        part = _reader(spark, multi_line).schema(text).csv(files).toDF(*names)
+        df = part if df is None else df.unionByName(part, allowMissingColumns=True)
+    names, types = df.columns, dict(RAW_SCHEMA)
     typed = [F.col(n).try_cast(types[n]).alias(n) if types.get(n, "string") != "string" else F.col(n)
              for n in names]
     known = [c for c, _ in RAW_SCHEMA]

@@ -53,6 +53,17 @@ def test_ingest_fails_early_on_missing_or_colliding_columns(spark, tmp_path):
         csv_reports.read_report_exports(spark, [str(tmp_path / "c.csv")], prefix="p_")
 
 
+def test_every_file_is_read_by_its_own_header(spark, tmp_path):
+    _write(tmp_path / "a.csv", RAW_COLUMNS, [_row(submission_id="1", school="S", region="R")])
+    _write(tmp_path / "b.csv", RAW_COLUMNS[::-1] + ["note"], [_row(submission_id="2", school="S", region="R")[::-1] + ["x"]])
+    rows = csv_reports.read_report_exports(spark, [str(tmp_path)]).orderBy("submission_id").collect()
+    assert [(r.submission_id, r.school, r.region, r.note) for r in rows] == [(1, "S", "R", None), (2, "S", "R", "x")]
+    for name, header in (("missing", RAW_COLUMNS[:-1]), ("twice", [*RAW_COLUMNS, "note", "note"])):
+        _write(tmp_path / f"c-{name}.csv", header, [["NA"] * len(header)])
+        with pytest.raises(ValueError):
+            csv_reports.read_report_exports(spark, [str(tmp_path / "a.csv"), str(tmp_path / f"c-{name}.csv")])
+
+
 def test_refresh_writes_every_output(spark, tmp_path):
     facts = prepare(golden.reports(spark))
     summary = refresh.refresh_dashboard(spark, facts, golden.registry(spark), golden.catalogue(spark),
