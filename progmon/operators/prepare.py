@@ -147,7 +147,9 @@ def with_flags(df: DataFrame) -> DataFrame:
                                 .otherwise(UNKNOWN)),
                 "disability_included": (F.when(answer == "yes", F.lit(True))
                                         .when(answer == "no", F.lit(False))),
-                "disability_learners_n": (
+                # a cast alone would take '2d' and '3f' for numbers
+                "disability_learners_n": F.when(
+                    F.col("disability_count_raw").rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"),
                     F.col("disability_count_raw").try_cast("double").try_cast("int")),
                 "leadership_score": score.cast("int"),
                 "headteacher_present": F.col("headteacher_code") == 1,
