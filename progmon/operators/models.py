@@ -148,21 +148,23 @@ def forecast_weekly_sessions(facts: DataFrame, scope: Scope = Scope(),
 ANOMALY_MAD_LIMIT = 5.0
 
 
-def participation_anomalies(facts: DataFrame, scope: Scope = Scope(),
-                            limit: float = ANOMALY_MAD_LIMIT) -> DataFrame:
-    """Held reports whose attendance is implausible for their school.
-
-    A report is flagged when attended exceeds enrolled, a head count is negative, or its
-    total attendance lies more than ``limit`` median absolute deviations from the school's
-    median. Medians are exact per school (their state is one counter per distinct head
-    count, which is small) and joined back on the school name.
+def participation_anomalies(facts: DataFrame, limit: float = ANOMALY_MAD_LIMIT) -> DataFrame:
+    """Reports of the whole history whose attendance is implausible.
+
+    A report is flagged when a head count is negative or attended exceeds enrolled, whatever
+    its status and even without a school name; a held report also when its attendance lies
+    more than ``limit`` median absolute deviations from its school's median. Medians come
+    from one count for each school and attendance, so a school with very many reports is
+    reduced before anything is shuffled, and reports are joined to them once.
     """
-    held = held_scope(facts, scope).where(F.col("school").isNotNull())
-    med = held.groupBy("school").agg(F.median("total_attended").alias("school_median"))
-    with_med = held.join(med, "school")
-    dev = F.abs(F.col("total_attended") - F.col("school_median"))
-    mad = with_med.groupBy("school").agg(F.median(dev).alias("school_mad"))
-    rows = with_med.join(mad, "school")
+    counts = (facts.where((F.col("held_status") == "Held") & F.col("school").isNotNull() & F.col("total_attended").isNotNull())
+              .groupBy("school", "total_attended").agg(F.count(F.lit(1)).alias("n")))
+    medians = counts.groupBy("school").agg(F.expr("percentile(total_attended, 0.5, n)").alias("school_median"))
+    spreads = (counts.join(medians, "school")
+               .groupBy("school", "school_median")
+               .agg(F.expr("percentile(abs(total_attended - school_median), 0.5, n)").alias("school_mad")))
+    rows = facts.join(spreads, "school", "left")
+    dev = F.when(F.col("held_status") == "Held", F.abs(F.col("total_attended") - F.col("school_median")))
     spread = F.greatest(F.col("school_mad"), F.lit(1.0))
     score = dev / spread
     negative = (F.col("male_attended") < 0) | (F.col("female_attended") < 0) | \

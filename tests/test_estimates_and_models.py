@@ -94,3 +94,6 @@ def test_anomalies_have_a_reason(facts):
                                      "far_from_school_median"} for r in rows)
     over = [r for r in rows if r.reason == "attended_over_enrolled"]
     assert all(r.total_attended > r.total_enrolled for r in over)
+    counts = ["male_enrolled", "female_enrolled", "male_attended", "female_attended"]
+    wrong = " OR ".join(f"{c} < 0" for c in counts) + " OR total_attended > total_enrolled"
+    assert len(rows) - sum(r.reason == "far_from_school_median" for r in rows) == facts.where(wrong).count()
