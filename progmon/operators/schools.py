@@ -202,13 +202,12 @@ def school_narrative(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """A one-sentence profile per school, built from ``school_profile``."""
     p = school_profile(facts, scope)
     date_text = F.coalesce(F.date_format("latest_date", "dd MMM yyyy"), F.lit("n/a"))
+    known = lambda c: F.coalesce(F.col(c), F.lit("n/a"))
     text = F.concat(
-        F.col("school"), F.lit(" ("), F.coalesce(F.col("region"), F.lit("n/a")),
-        F.lit(") has held "), num_text("sessions", 0, grouping=True), F.lit(" session(s) with "),
-        num_text("total_attended", 0, grouping=True), F.lit(" attendances and an average attendance of "),
-        num_text("avg_participation", 1), F.lit("%. The latest session was on "), date_text,
-        F.lit(" ("), F.coalesce(F.col("last_session"), F.lit("n/a")),
-        F.lit("); the headteacher attended "), num_text("ht_pct", 0), F.lit("% of sessions."))
+        F.lit("Held sessions at "), F.col("school"), F.lit(", "), known("region"), F.lit(": "), num_text("sessions", 0),
+        F.lit(", the last of them "), known("last_session"), F.lit(" on "), date_text, F.lit(". On average "),
+        num_text("avg_participation", 1), F.lit("% of those enrolled came ("), num_text("total_attended", 0, grouping=True),
+        F.lit(" in all), and the headteacher joined "), num_text("ht_pct", 0), F.lit("% of the time."))
     return p.select("school", date_text.alias("latest_date_text"), text.alias("narrative"))
 
 
@@ -293,6 +292,26 @@ def priority_schools(facts: DataFrame, scope: Scope = Scope(), k: int = PRIORITY
                                            "why_flagged")
 
 
+def priority_school_bands(facts: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """``priority_schools`` with bands of how serious each session count and attendance is."""
+    return priority_schools(facts, scope).withColumns({
+        "sessions_band": band_index("sessions", [0, 3]), "att_band": band_index("att_pct", [40, 60])})
+
+
+def late_reporting_schools(facts: DataFrame, scope: Scope = Scope(), most_days: int = 30) -> DataFrame:
+    """Schools with forms for held sessions that came more than ``most_days`` days late.
+
+    Copies of a form count once; a name in two regions is two schools.
+    """
+    delay = F.date_diff("submission_date", "session_date")
+    forms = (held_scope(facts, scope).where(F.col("school").isNotNull() & delay.isNotNull())
+             .groupBy("submission_id").agg(F.first(F.struct("school", "region", delay.alias("delay"))).alias("form")).select("form.*"))
+    return (forms.groupBy("school", "region")
+            .agg(F.count(F.lit(1)).alias("forms"), F.count_if(F.col("delay") > most_days).alias("late_forms"),
+                 F.max("delay").alias("max_delay"))
+            .where("late_forms > 0"))
+
+
 def timeline_order() -> list[Column]:
     return [F.col("session_date").asc_nulls_last(), F.col("submission_id").asc()]
 
@@ -491,6 +510,16 @@ SELECT CAST(row_number() OVER (ORDER BY sessions, att_pct NULLS LAST, school NUL
 FROM f WHERE low_s OR low_a
 ORDER BY position LIMIT 10"""
 
+PRIORITY_SCHOOL_BANDS_SQL = f"""SELECT *, {band_sql('sessions', [0, 3])} AS sessions_band,
+       {band_sql('att_pct', [40, 60])} AS att_band FROM ({PRIORITY_SCHOOLS_SQL})"""
+
+LATE_REPORTING_SCHOOLS_SQL = f"""WITH {_SCOPE_CTES},
+f AS (SELECT DISTINCT submission_id, school, region, date_diff('day', session_date, submission_date) AS delay
+      FROM held WHERE school IS NOT NULL AND session_date IS NOT NULL AND submission_date IS NOT NULL)
+SELECT school, region, CAST(count(*) AS BIGINT) AS forms, CAST(count_if(delay > 30) AS BIGINT) AS late_forms,
+       CAST(max(delay) AS INTEGER) AS max_delay
+FROM f GROUP BY school, region HAVING count_if(delay > 30) > 0"""
+
 SCHOOL_TIMELINE_SQL = f"""WITH {_SCOPE_CTES}
 SELECT school, CAST(row_number() OVER (PARTITION BY school ORDER BY session_date ASC NULLS LAST,
                                        submission_id) AS INTEGER) AS seq,

@@ -224,6 +224,14 @@ def priority_schools(spark: SparkSession, base: str) -> DataFrame:
     return schools.priority_schools(_scoped_facts(spark, base))
 
 
+def priority_school_bands(spark: SparkSession, base: str) -> DataFrame:
+    return schools.priority_school_bands(_scoped_facts(spark, base))
+
+
+def late_reporting_schools(spark: SparkSession, base: str) -> DataFrame:
+    return schools.late_reporting_schools(_scoped_facts(spark, base))
+
+
 def school_timeline(spark: SparkSession, base: str) -> DataFrame:
     return schools.school_timeline(_scoped_facts(spark, base))
 
@@ -380,7 +388,7 @@ def forecast_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def participation_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return models.participation_anomalies(_scoped_facts(spark, base))
+    return models.participation_anomalies(_facts(spark, base))
 
 
 def refresh_dashboard(spark: SparkSession, base: str) -> DataFrame:
