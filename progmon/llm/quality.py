@@ -124,6 +124,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray) -> Qualit
 def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 8_000, most_unlabelled: int = 8_000) -> QualityModel | None:
     """Fit on a sample of ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality)."""
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    docs = docs.select("doc_id", "text", "source", "lang")
     ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(known, "doc_id", "left")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = (ids.where("quality IS NOT NULL").orderBy(*order).limit(most_labelled)
