@@ -85,7 +85,7 @@ class PieceModel:
     def compatible(self, left: str, right: str) -> bool:
         known = self._compatible.get((left, right))
         if known is None:
-            if len(self._compatible) > 500_000:
+            if len(self._compatible) > 250_000:
                 self._compatible.clear()
             known = self._compatible[left, right] = self.merge(left + right) == [left, right]
         return known

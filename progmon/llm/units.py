@@ -20,7 +20,7 @@ class UnitTable(dict):
     bounds its memory at any size of the data.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 450_000):
         super().__init__()
         self._encode, self._limit = encode, limit
         self._restart()
