@@ -30,6 +30,7 @@ from progmon.llm.units import UnitTable
 SPACE = "▁"
 SPACED = re.compile(" *[^ ]+| +")
 BATCH_ROWS = 500
+MOST_WORDS = 450_000
 
 codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -128,10 +129,10 @@ class PieceModel:
 
 
 @lru_cache(1)
-def piece_model(model: bytes) -> tuple[PieceModel, UnitTable]:
+def piece_model(model: bytes, most_words: int = MOST_WORDS) -> tuple[PieceModel, UnitTable]:
     """The model and the units it has met, one for all tasks that a Python worker runs."""
     own = PieceModel(model)
-    return own, UnitTable(lambda units: [own.encode(" " + unit) for unit in units])
+    return own, UnitTable(lambda units: [own.encode(" " + unit) for unit in units], most_words)
 
 
 def units_of(text: str | None) -> list[str]:
@@ -144,17 +145,18 @@ def units_of(text: str | None) -> list[str]:
     return text.split(" ")
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> DataFrame:
     """(doc_id, ids array<int>) for every row of ``docs`` (doc_id, text).
 
     The ids are those of the sentencepiece library without begin or end ids. NULL and
-    empty texts have no ids; other columns are ignored and repeated rows stay.
+    empty texts have no ids; other columns are ignored and repeated rows stay. A Python
+    worker remembers ``most_words`` words; fewer take less memory and more time.
     """
     with open(model_file, "rb") as file:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, table = piece_model(model)
+        _, table = piece_model(model, most_words)
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 part = batch.slice(at, BATCH_ROWS)
