@@ -50,12 +50,24 @@ def test_quality_is_right_on_held_out_documents(spark, data_root):
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
     scored = quality.score_documents(docs, labels.where(~held))
     judged = scored.join(labels.where(held).withColumnRenamed("quality", "truth"), "doc_id")
-    right = judged.where(F.col("accepted") == (F.col("truth") == 1)).count()
+    right = judged.where(F.col("accepted") == ((F.col("truth") == 1) & (F.col("toxic") == 0))).count()
     assert right >= 0.95 * judged.count()
     nothing = quality.score_documents(docs.withColumn("quality", F.lit("x")), labels.limit(0))
     assert nothing.where("accepted AND quality IS NULL").count() == docs.count()
 
 
+def test_one_insult_makes_a_long_text_toxic(spark):
+    # Invented texts: every tenth has one insult among many harmless words.
+    random.seed(4)
+    calm = ["river", "stone", "green", "walks", "lamp", "seven", "quiet", "bread", "north", "glass"]
+    rows = [(i, " ".join([*random.choices(calm, k=300), *["vermin"] * (i % 10 == 0), *random.choices(calm, k=300)]), None, "en") for i in range(900)]
+    docs = spark.createDataFrame([*rows, (900, None, None, None)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, 1 if i % 7 else None, int(i % 10 == 0)) for i in range(500)], "doc_id long, quality int, toxic int")
+    scored = {r.doc_id: r.accepted for r in quality.score_documents(docs, labels).collect()}
+    assert len(scored) == 901
+    assert all(scored[i] == (i % 10 != 0) for i in range(900))
+
+
 def test_sentencepiece_equals_the_library(spark, tokenizers):
     import sentencepiece
 
