@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.operators import (
-    approx, curriculum, equity, history, models, national, quality, records, regional, schools,
+    approx, curriculum, equity, history, models, national, quality, records, regional, schools, sessions,
 )
 from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope, prefilter_reports
@@ -140,6 +140,18 @@ def session_themes(spark: SparkSession, base: str) -> DataFrame:
     return curriculum.session_themes(_scoped_facts(spark, base), _catalogue(spark, base))
 
 
+def planned_session_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.planned_session_outcomes(_scoped_facts(spark, base))
+
+
+def session_quality_by_topic(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_quality_by_topic(_scoped_facts(spark, base), _catalogue(spark, base))
+
+
+def session_text_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_text_resolution(tables.session_reports(spark, base), _catalogue(spark, base))
+
+
 def theme_distribution(spark: SparkSession, base: str) -> DataFrame:
     return curriculum.theme_distribution(_scoped_facts(spark, base), _catalogue(spark, base))
 
