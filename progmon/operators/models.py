@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from progmon.functions.exprs import exact_mean_tenths, week_start
@@ -110,39 +110,35 @@ TRAILING_WEEKS = 8
 
 def forecast_weekly_sessions(facts: DataFrame, scope: Scope = Scope(),
                              horizon: int = FORECAST_WEEKS, trailing: int = TRAILING_WEEKS) -> DataFrame:
-    """Held sessions per region for each of the next ``horizon`` weeks after the scope's
-    last dated week: the mean of the region's last ``trailing`` weeks (empty weeks as 0),
-    moved by the average weekly change over that window, never below 0.
+    """Held sessions per region for each of the next ``horizon`` weeks after the scope's last week.
 
-    The weekly series is one row per region and calendar week, so the per-region windows
-    are small whatever the data size.
+    A region's mean over its last ``trailing`` weeks (empty weeks as 0) is scaled by the season:
+    how the same coming weeks of all earlier years compared with the weeks before them, over all
+    regions. ``facts`` must hold the whole history; without earlier years the mean stays as it is.
     """
-    held = held_scope(facts, scope).where(F.col("region").isNotNull() & F.col("session_date").isNotNull())
-    weekly = held.groupBy("region", week_start("session_date").alias("week")).agg(
-        F.count(F.lit(1)).alias("n"))
-    regions = (weekly.select("region").distinct()
-               .withColumn("_last", weekly.agg(F.max("week")).scalar()))
-    last_week = F.col("_last")
-    window_start = F.date_sub(last_week, 7 * (trailing - 1))
-    grid = regions.select("region", "_last", F.explode(F.sequence(window_start, last_week,
-                                                                  F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    series = grid.join(weekly, ["region", "week"], "left").withColumn(
-        "n", F.coalesce(F.col("n"), F.lit(0)))
-    w = Window.partitionBy("region").orderBy("week")
-    idx = series.withColumn("i", F.row_number().over(w) - 1)
-    stats = idx.groupBy("region", "_last").agg(
-        F.avg("n").alias("level"),
-        F.covar_pop(F.col("i").cast("double"), F.col("n").cast("double")).alias("cov"),
-        F.var_pop(F.col("i").cast("double")).alias("var"))
-    slope = F.coalesce(F.try_divide(F.col("cov"), F.col("var")), F.lit(0.0))
-    mid = (trailing - 1) / 2.0
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    out = stats.select("region", "_last", "level", slope.alias("slope"), steps)
-    fc = F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * (F.lit(mid) + F.col("step")))
-    return out.select("region", F.date_add(last_week, F.col("step") * 7).alias("week_start"),
-                      F.col("step").cast("int").alias("weeks_ahead"),
-                      F.round(fc, 2).alias("forecast_sessions"),
-                      F.round(F.col("level"), 2).alias("recent_mean"))
+    history = held_scope(facts, Scope(year=None, region=scope.region, session=scope.session))
+    in_scope = F.lit(True) if scope.year is None else F.col("academic_year") == scope.year
+    weekly = (history.where(F.col("region").isNotNull() & F.col("session_date").isNotNull())
+              .groupBy("region", week_start("session_date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("n"), F.bool_or(in_scope).alias("in_scope")))
+    aged = (weekly.withColumn("last", weekly.where("in_scope").agg(F.max("week")).scalar())
+            .withColumn("age", (F.datediff("last", "week") / 7).cast("int")).where("age >= 0"))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
+
+    # Seasons are 52 weeks long; season k began 52 * k weeks before the last week.
+    national = aged.groupBy("age").agg(F.sum("n").alias("n"))
+    before = (national.where((F.col("age") >= 52) & (F.col("age") % 52 < trailing))
+              .groupBy(F.floor(F.col("age") / 52).alias("season")).agg((F.sum("n") / trailing).alias("usual")))
+    after = national.select(F.ceil(F.col("age") / 52).alias("season"), F.pmod(-F.col("age"), F.lit(52)).alias("step"), "n")
+    factors = (before.select("season", "usual", steps.alias("step")).join(after, ["season", "step"], "left")
+               .groupBy("step").agg((F.sum(F.coalesce("n", F.lit(0))) / F.sum("usual")).alias("factor")))
+
+    level = F.sum(F.when(F.col("age") < trailing, F.col("n")).otherwise(0)) / trailing
+    regions = aged.groupBy("region", "last").agg(level.alias("level"), F.bool_or("in_scope").alias("in_scope")).where("in_scope")
+    return (regions.select("region", "last", "level", steps.alias("step")).join(F.broadcast(factors), "step", "left")
+            .select("region", F.date_add("last", F.col("step") * 7).alias("week_start"), F.col("step").cast("int").alias("weeks_ahead"),
+                    F.round(F.col("level") * F.coalesce("factor", F.lit(1.0)), 2).alias("forecast_sessions"),
+                    F.round("level", 2).alias("recent_mean")))
 
 
 ANOMALY_MAD_LIMIT = 5.0

@@ -4,9 +4,10 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from progmon.functions.exprs import week_start
 from progmon.operators import approx, models, schools
 from progmon.operators.prepare import prepare
-from progmon.operators.scope import held_scope
+from progmon.operators.scope import Scope, held_scope
 from progmon.sources import tables
 
 
@@ -88,6 +89,18 @@ def test_forecast_is_non_negative_and_covers_each_region(facts):
     assert {r.weeks_ahead for r in fc} == {1, 2, 3, 4}
 
 
+def test_forecast_beats_the_recent_mean(facts):
+    real = {(r.region, r.week): r["count"] for r in facts.where("held_status = 'Held'").groupBy(
+        "region", week_start("session_date").alias("week")).count().collect()}
+    off = flat = 0.0
+    for cut in ("2025-01-05", "2025-04-06", "2025-07-06", "2025-12-07", "2026-03-01", "2026-05-31"):
+        year = "2024/2025" if cut < "2025-09" else "2025/2026"
+        known = models.forecast_weekly_sessions(facts.where(F.col("session_date") < cut), Scope(year=year)).collect()
+        off += sum(abs(r.forecast_sessions - real.get((r.region, r.week_start), 0)) for r in known)
+        flat += sum(abs(r.recent_mean - real.get((r.region, r.week_start), 0)) for r in known)
+    assert off < flat
+
+
 def test_anomalies_have_a_reason(facts):
     rows = models.participation_anomalies(facts).collect()
     assert rows and all(r.reason in {"negative_count", "attended_over_enrolled",
