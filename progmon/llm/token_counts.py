@@ -1,8 +1,8 @@
 """Document lengths in flat token files that have no index.
 
 A flat file holds 16-bit little-endian ids and nothing else; a document ends with the
-end-of-document id. Each file is cut into blocks that are searched for that id with one
-array comparison each. A block cannot know where the document at its start began: that is
+end-of-document id. Each file is cut into blocks, which are spread over tasks, read one at a
+time and searched for that id with one array comparison each. A block cannot know where the document at its start began: that is
 the last end found in any earlier block of the file, which a running maximum over the
 blocks (a prefix scan over a row for each block) supplies.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 22
+TASK_BYTES = 1 << 27
 ID_BYTES = 2
 
 
@@ -38,15 +39,21 @@ def write_flat(encoded: DataFrame, folder: str, end_id: int) -> None:
      .write.option("lineSep", chr(end_id) + "\0").text(folder))
 
 
-def _ends(end_id: int):
+def _ends(end_id: int, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files, blocks, first, data = batch.columns
-            ids = [np.frombuffer(x.as_buffer(), "<u2", len(x.as_buffer()) // ID_BYTES) for x in data]
-            found = [np.flatnonzero(x == end_id) + 1 + start.as_py() for x, start in zip(ids, first)]
-            yield pa.RecordBatch.from_arrays(
-                [files, blocks, pa.array([s.as_py() + len(x) for s, x in zip(first, ids)], pa.int64()),
-                 pa.array(found, pa.list_(pa.int64()))], ["file", "block", "upto", "ends"])
+            for file, block, data in zip(*batch.columns):
+                at = block.as_py() * block_bytes
+                if data.is_valid:
+                    part = data.as_buffer()
+                else:
+                    with open("/" + file.as_py().removeprefix("file:").lstrip("/"), "rb") as source:
+                        source.seek(at)
+                        part = source.read(block_bytes)
+                ids, first = np.frombuffer(part, "<u2", len(part) // ID_BYTES), at // ID_BYTES
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file.as_py()]), pa.array([block.as_py()], pa.int32()), pa.array([first + len(ids)], pa.int64()),
+                     pa.array([np.flatnonzero(ids == end_id) + 1 + first], pa.list_(pa.int64()))], ["file", "block", "upto", "ends"])
     return run
 
 
@@ -56,16 +63,21 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, block_bytes:
     Documents are numbered from 0 in each file; ``start`` is the place of the first id in
     the file and ``n_tokens`` leaves the end id out, so an empty document has 0. Ids after
     the last end are a document that has not ``ended``. An empty file gives no rows, and an
-    odd last byte is ignored. Spark reads a file in one piece, so files stay below 2 GB.
+    odd last byte is ignored. Files in a folder that all machines mount may have any size.
+    Those in other stores are read by Spark, each in one piece, and stay below 2 GB.
     """
     if block_bytes % ID_BYTES:
         raise ValueError("a block must hold whole ids")
     files = spark.read.format("binaryFile").load(folder).where(F.col("length") >= ID_BYTES)
-    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long")))
-    blocks = (files.select(F.col("path").alias("file"), "content", start.alias("at"))
-              .select("file", (F.col("at") / block_bytes).cast("int").alias("block"), (F.col("at") / ID_BYTES).cast("long").alias("first"),
-                      F.substring("content", (F.col("at") + 1).cast("int"), F.lit(block_bytes)).alias("data")))
-    found = blocks.mapInArrow(_ends(end_id), "file string, block int, upto long, ends array<long>")
+    block = F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / block_bytes).cast("int"))).alias("block")
+    total, mounted = files.agg(F.sum("length"), F.every(F.col("path").startswith("file:"))).first()
+    if mounted:
+        tasks = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+        blocks = files.select(F.col("path").alias("file"), block).repartition(tasks).withColumn("data", F.lit(None).cast("binary"))
+    else:
+        blocks = files.select(F.col("path").alias("file"), "content", block).select("file", "block", F.substring(
+            "content", (F.col("block") * block_bytes + 1).cast("int"), F.lit(block_bytes)).alias("data"))
+    found = blocks.mapInArrow(_ends(end_id, block_bytes), "file string, block int, upto long, ends array<long>")
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     last = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("block"))) == 1
     stitched = (found.withColumn("open", F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(earlier), F.lit(0)))

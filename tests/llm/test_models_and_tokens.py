@@ -117,3 +117,14 @@ def test_flat_files_give_back_document_lengths(spark, tmp_path):
         flat = [r for r in got if "part-" in r.file]
         assert [r.n_tokens for r in flat] == [len(r or []) for r in rows] and all(r.ended for r in flat)
         assert [(r.start, r.n_tokens, r.ended) for r in got if "tail" in r.file] == [(0, 1, True), (2, 2, False)]
+
+
+def test_one_flat_file_may_exceed_two_gigabytes(spark, tmp_path):
+    ids = 1 << 30
+    with open(tmp_path / "one large.bin", "wb") as file:  # all zeros but for two ends, so it takes hardly any disk
+        for end in (5, ids + 7):
+            file.seek(2 * end)
+            file.write(b"\2\0")
+        file.write(b"\7\0")
+    got = token_counts.document_lengths(spark, str(tmp_path), 2)
+    assert [tuple(r)[1:] for r in got.orderBy("document").collect()] == [(0, 0, 5, True), (1, 6, ids + 1, True), (2, ids + 8, 1, False)]
