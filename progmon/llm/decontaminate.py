@@ -7,18 +7,20 @@ shorter than that counts where the whole of it stands.
 
 Items go to the tasks as automata of bounded size: a benchmark with more words than
 ``shard_words`` is cut into several, every document is streamed through each of them, and
-the hits are merged by document.
+the hits are merged by row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from progmon.llm.words import words_of
+from progmon.plans.storage import storage_root
 
 WINDOW = 13
 SHARD_WORDS = 1_000_000
@@ -160,14 +162,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     ``benchmark`` has item_id and text. ``spans`` are the hit words, in order and apart
     (start and the word after the end, counted from 0); ``items`` are the ids, as strings,
     of the items found. NULL and blank texts have no words; items without id or words
-    match nothing; other columns are ignored. Rows with equal doc_id stay apart unless the
-    benchmark needs more than one shard, when their spans are merged if the texts agree.
+    match nothing; other columns are ignored. Rows with equal doc_id, or none, stay apart. If
+    the benchmark needs more than one shard, the documents are stored once with a row number,
+    by which the hits are merged.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       F.monotonically_increasing_id().alias("row"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
 
-    def scanned(shard: list[tuple[int | str, list[bytes]]]) -> DataFrame:
+    def scanned(rows: DataFrame, shard: list[tuple[int | str, list[bytes]]]) -> DataFrame:
         shared = spark.sparkContext.broadcast(shard)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,21 +186,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                     found.append(sorted(names))
                 span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span),
-                     pa.array(found, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
-
-        return rows.mapInArrow(run, f"doc_id long, n_words long, spans {SPANS}, items array<string>")
-
-    parts = [scanned(shard) for shard in _shards(items, shard_words)]
-    if len(parts) == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    merged = (every.groupBy("doc_id", "n_words")
+                    [batch.column(2), batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span),
+                     pa.array(found, pa.list_(pa.string()))], ["row", "doc_id", "n_words", "spans", "items"])
+
+        return rows.mapInArrow(run, f"row long, doc_id long, n_words long, spans {SPANS}, items array<string>")
+
+    shards = _shards(items, shard_words)
+    first, second = next(shards), next(shards, None)
+    if second is None:
+        return scanned(rows, first).drop("row")
+    storage_root(spark)
+    stored = rows.checkpoint()
+    every = scanned(stored, first)
+    for shard in chain([second], shards):
+        every = every.unionByName(scanned(stored, shard))
+    merged = (every.groupBy("row", "doc_id", "n_words")
               .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
-    return merged.withColumn("spans", _joined("spans"))
+    return merged.drop("row").withColumn("spans", _joined("spans"))
 
 
 def _joined(spans: str) -> F.Column:
