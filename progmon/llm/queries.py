@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.llm import (
-    decontaminate, embedding_groups, license_scan, line_chunks, personal_data, quality, sentencepiece_bpe, simhash, token_archive,
+    byte_pairs, decontaminate, embedding_groups, license_scan, line_chunks, personal_data, quality, sentencepiece_bpe, simhash, token_archive,
 )
 from progmon.plans.storage import new_folder
 
@@ -81,3 +81,12 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer, archive = tokenizer_file("byte_bpe_50k.json"), new_folder(spark, "token-archive")
     token_archive.write_archive(_table(spark, folder, "documents"), tokenizer, archive)
     return token_archive.archive_index(spark, archive, tokenizer)
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("bytes", 256).alias("decoded_sha256"))
