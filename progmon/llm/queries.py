@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.llm import (
-    byte_pairs, decontaminate, embedding_groups, license_scan, line_chunks, personal_data, quality, sentencepiece_bpe, simhash, token_archive,
+    byte_pairs, decontaminate, embedding_groups, license_scan, line_chunks, manifest, personal_data, quality, sentencepiece_bpe, simhash, token_archive,
 )
 from progmon.plans.storage import new_folder
 
@@ -90,3 +90,13 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on a copy that has lost the line breaks of half of them."""
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    proved = manifest.prove(_table(spark, folder, "documents"), manifest.leaf_digest("doc_id", "source", "lang", "n_chars", damaged))
+    siblings = F.aggregate("proof", F.lit(""), lambda all, step: F.concat(all, step["before"], step["after"]))
+    return (proved.withColumn("folded_root", manifest.fold("claim", "proof"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
