@@ -9,6 +9,7 @@ of all pieces of a batch are worked on together, one merge in each tree at a tim
 
 from __future__ import annotations
 
+import json
 import re
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
@@ -33,27 +34,37 @@ WORD_START = re.compile(r" (?=\S)")
 
 
 class BytePairs:
-    """Tokens by rank: token ``i`` is the bytes ``tokens[i]``, and lower ranks merge first."""
+    """Tokens by rank: token ``i`` is the bytes ``tokens[i]``, and lower ranks merge first.
 
-    def __init__(self, tokens: list[bytes]):
+    Any two neighbours that make up a token may merge, and a piece that is a token stays
+    whole. With ``merges``, a list of such pairs, only those merge, also within tokens.
+    """
+
+    def __init__(self, tokens: list[bytes], merges: list[tuple[bytes, bytes]] | None = None):
         rank = {token: i for i, token in enumerate(tokens)}
+        allowed = None if merges is None else set(merges)
         self._first = np.array([rank[bytes([b])] for b in range(256)])
-        self._whole = {t.decode(): i for t, i in rank.items() if _is_text(t)}
         self._many = len(tokens)
         pairs, self._touching, self._bytewise = [], np.zeros(1 << 16, bool), np.full(1 << 16, NEVER)
         for token, joined in rank.items():
             for cut in range(1, len(token)):
                 self._touching[token[cut - 1] << 8 | token[cut]] = True
                 left, right = rank.get(token[:cut]), rank.get(token[cut:])
-                if left is not None and right is not None:
+                if left is not None and right is not None and (allowed is None or (token[:cut], token[cut:]) in allowed):
                     pairs.append((left * self._many + right, joined))
-            if len(token) == 2:
+            if len(token) == 2 and (allowed is None or (token[:1], token[1:]) in allowed):
                 self._bytewise[token[0] << 8 | token[1]] = joined
         pairs.append((NEVER, 0))
         self._pair, self._joined = np.array(sorted(pairs)).T.copy()
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._ends = np.cumsum([0, *map(len, tokens)])
+        self.lengths = np.diff(self._ends)
         self._pattern = regex.compile(PATTERN)
+        whole, self._whole = {t.decode(): i for t, i in rank.items() if _is_text(t)}, {}
+        if merges is not None:
+            ids, starts = self._tokens(list(whole))
+            whole = {t: i for (t, i), at, n in zip(whole.items(), starts, np.diff(starts)) if n == 1 and ids[at] == i}
+        self._whole = whole
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair; ``NEVER`` if it is no token or a side is missing (-1)."""
@@ -168,6 +179,20 @@ class BytePairs:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets[ends].astype(np.int32)), pa.py_buffer(data)])
 
 
+def from_definition(definition: str) -> BytePairs:
+    """The tokens of a byte-level BPE in the JSON format of the tokenizers library."""
+    model = json.loads(definition)["model"]
+    # Printable characters of Latin-1 stand for their own bytes, those from 256 on for all others in order.
+    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
+    sign = {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*own}))}
+    text = lambda token: bytes(map(sign.__getitem__, token))
+    merges = [tuple(map(text, m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    tokens = [text(t) for t in sorted(model["vocab"], key=model["vocab"].get)]
+    if tokens[256:] != [left + right for left, right in merges]:
+        raise ValueError("the ids of this tokenizer are not in the order of its merges")
+    return BytePairs(tokens, merges)
+
+
 @lru_cache(2)
 def byte_pairs(ranks: bytes) -> BytePairs:
     """The tokens of a rank file, kept by a Python worker for all its tasks."""

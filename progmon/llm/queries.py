@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.llm import (
-    byte_pairs, decontaminate, embedding_groups, license_scan, line_chunks, manifest, personal_data, quality, sentencepiece_bpe, simhash, token_archive,
+    byte_pairs, decontaminate, embedding_groups, license_scan, line_chunks, manifest, personal_data, quality, sentencepiece_bpe, simhash, token_alignment, token_archive,
 )
 from progmon.plans.storage import new_folder
 
@@ -100,3 +100,14 @@ def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
     return (proved.withColumn("folded_root", manifest.fold("claim", "proof"))
             .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    aligned = token_alignment.align(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    stored = new_folder(spark, "token-links")
+    token_alignment.summarise(aligned).write.parquet(stored)
+    summary = spark.read.parquet(stored)
+    scored = token_alignment.score_links(summary, token_alignment.link_counts(summary))
+    # No token is empty, so just one token of each tokenizer ends where a group does.
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
