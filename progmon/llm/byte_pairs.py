@@ -4,7 +4,7 @@ The split pattern cuts a text into pieces. Each piece has a segment tree over it
 positions whose nodes hold the lowest rank of any pair of neighbouring tokens below them,
 the leftmost first. The root names the next merge, which changes three leaves (the pair
 itself, the one before it and the token that is gone) and the nodes above them. The trees
-of all pieces of a batch are worked on together, one merge in each tree at a time.
+of all new pieces of a batch are worked on together, one merge in each tree at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from base64 import b64decode
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,12 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The split pattern of the rank files. White space is what Unicode calls so.
+from progmon.llm.units import UnitTable, distinct, parts, runs, split_words
+
+# The split pattern of the rank files, in the dialects of two libraries. White space is what Unicode calls so.
+TIKTOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = r"\p{White_Space}"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|{SPACE}+(?![^{SPACE}])|{SPACE}+"
 
 NEVER = np.iinfo(np.int64).max
-BATCH_BYTES = 32 << 20
 TREE_BYTES = 1 << 15
 MIXED_SPACE = r" ([\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
 WORD_START = re.compile(r" (?=\S)")
@@ -65,6 +67,7 @@ class BytePairs:
             ids, starts = self._tokens(list(whole))
             whole = {t: i for (t, i), at, n in zip(whole.items(), starts, np.diff(starts)) if n == 1 and ids[at] == i}
         self._whole = whole
+        self._table = UnitTable(self._encode)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair; ``NEVER`` if it is no token or a side is missing (-1)."""
@@ -147,30 +150,22 @@ class BytePairs:
         kept = found >= 0
         return found[kept], np.concatenate([[0], np.cumsum(kept)])[starts]
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        # Before a space with a character after it there is always a cut, so such words are split in one go.
+        joined = [bool(WORD_START.match(w)) for w in words]
+        order = np.argsort(joined, kind="stable")
+        alone = len(words) - sum(joined)
+        words = [words[i] for i in order]
+        pieces = [p for w in words[:alone] for p in self._pattern.findall(w)] + self._pattern.findall("".join(words[alone:]))
+        ids, starts = self._tokens(pieces)
+        cuts = starts[np.searchsorted(np.cumsum([0, *map(len, pieces)]), np.cumsum([0, *map(len, words)]))]
+        back = np.argsort(order)
+        return runs(ids, cuts[:-1][back], np.diff(cuts)[back])[0].astype(np.int32), np.diff(cuts)[back]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Ids of each text. Equal words of the texts are encoded once."""
-        texts = pc.fill_null(texts, "")
-        if pc.any(pc.match_substring_regex(texts, MIXED_SPACE)).as_py():
-            split = pa.array(map(WORD_START.split, texts.to_pylist()), pa.list_(pa.string()))
-        else:
-            split = pc.split_pattern(texts, " ")
-        ends = split.offsets.to_numpy() - split.offsets[0].as_py()
-        # A word begins with the space before it, but for the first of a text.
-        words, leads = split.flatten(), np.zeros(ends[-1], bool)
-        leads[ends[:-1]] = True
-        first, rest = words.filter(pa.array(leads)).to_pylist(), words.filter(pa.array(~leads)).dictionary_encode()
-        pieces = [self._pattern.findall(w) for w in first]
-        bounds = np.cumsum([0, *map(len, pieces)])
-        rest_pieces = self._pattern.findall("".join([" " + w for w in rest.dictionary.to_numpy(zero_copy_only=False)]))
-        lengths = pc.utf8_length(rest.dictionary).to_numpy() + 1
-        word_bounds = np.searchsorted(np.cumsum([0, *map(len, rest_pieces)]), np.cumsum([0, *lengths])) + bounds[-1]
-        ids, starts = self._tokens([p for own in pieces for p in own] + rest_pieces)
-        place = np.empty(ends[-1], np.int64)
-        place[leads], place[~leads] = np.arange(len(first)), rest.indices.to_numpy() + len(first)
-        begin = starts[np.concatenate([bounds[:-1], word_bounds[:-1]])]
-        end = starts[np.concatenate([bounds[1:], word_bounds[1:]])]
-        values, offsets = runs(ids, begin[place], (end - begin)[place])
-        return pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(values, pa.int32()))
+        """Ids of each text."""
+        return text_ids(self._table, texts, MIXED_SPACE, WORD_START.split)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Bytes of each list of ids."""
@@ -179,8 +174,22 @@ class BytePairs:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets[ends].astype(np.int32)), pa.py_buffer(data)])
 
 
-def from_definition(definition: str) -> BytePairs:
-    """The tokens of a byte-level BPE in the JSON format of the tokenizers library."""
+def text_ids(table: UnitTable, texts: pa.Array, apart: str, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """Ids of each text from those of its words; see ``split_words`` for the last two arguments."""
+    words, bounds = split_words(pc.fill_null(texts, ""), apart, split)
+    # A word begins with the space before it, but for the first of a text.
+    leads = np.zeros(len(words), bool)
+    leads[bounds[:-1]] = True
+    first, first_at = distinct(words.filter(pa.array(leads)))
+    rest, rest_at = distinct(words.filter(pa.array(~leads)))
+    places = np.empty(len(words), np.int64)
+    places[leads] = table.find(first)[first_at]
+    places[~leads] = table.find([" " + w for w in rest])[rest_at]
+    return table.lists(places, bounds)
+
+
+def read_definition(definition: str) -> tuple[list[bytes], list[tuple[bytes, bytes]]]:
+    """Tokens and merges of a byte-level BPE in the JSON format of the tokenizers library."""
     model = json.loads(definition)["model"]
     # Printable characters of Latin-1 stand for their own bytes, those from 256 on for all others in order.
     own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b != 173]
@@ -190,7 +199,7 @@ def from_definition(definition: str) -> BytePairs:
     tokens = [text(t) for t in sorted(model["vocab"], key=model["vocab"].get)]
     if tokens[256:] != [left + right for left, right in merges]:
         raise ValueError("the ids of this tokenizer are not in the order of its merges")
-    return BytePairs(tokens, merges)
+    return tokens, merges
 
 
 @lru_cache(2)
@@ -201,17 +210,6 @@ def byte_pairs(ranks: bytes) -> BytePairs:
     return BytePairs([own[i] for i in range(len(own))])
 
 
-def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text in a column, one row at least."""
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
-        at = 0
-        while at < len(batch):
-            end = max(at + 1, np.searchsorted(size, (size[at - 1] if at else 0) + BATCH_BYTES, "right"))
-            yield batch.slice(at, end - at)
-            at = int(end)
-
-
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, ids array<int>) for every row of ``docs`` (doc_id, text).
 
@@ -246,9 +244,3 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
 def _is_text(token: bytes) -> bool:
     return token.decode("utf-8", "ignore").encode() == token
-
-
-def runs(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of ``values`` one after another, and the offset of each (and of the end)."""
-    offsets = np.concatenate([[0], np.cumsum(length)])
-    return values[np.repeat(begin - offsets[:-1], length) + np.arange(offsets[-1])], offsets

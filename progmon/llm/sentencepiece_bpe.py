@@ -21,16 +21,18 @@ from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from progmon.llm.units import UnitTable
+from progmon.llm.units import UnitTable, distinct, flat, parts, split_words
 
 SPACE = "▁"
 SPACED = re.compile(" *[^ ]+| +")
+ODD_SPACE = "^$|^ |  | $"
 BATCH_ROWS = 500
-MOST_WORDS = 450_000
+MOST_WORDS = 400_000
 
 codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -130,19 +132,14 @@ class PieceModel:
 
 @lru_cache(1)
 def piece_model(model: bytes, most_words: int = MOST_WORDS) -> tuple[PieceModel, UnitTable]:
-    """The model and the units it has met, one for all tasks that a Python worker runs."""
+    """The model and the words it has met, one for all tasks that a Python worker runs."""
     own = PieceModel(model)
-    return own, UnitTable(lambda units: [own.encode(" " + unit) for unit in units], most_words)
+    return own, UnitTable(lambda words: flat([own.encode(" " + word) for word in words]), most_words)
 
 
-def units_of(text: str | None) -> list[str]:
+def _words(text: str) -> list[str]:
     """Parts of a text that are encoded alone, each without the one space before it."""
-    if not text:
-        return []
-    text = text.replace(SPACE, " ")
-    if "  " in text or text[0] == " " or text[-1] == " ":
-        return [unit[1:] for unit in SPACED.findall(" " + text)]
-    return text.split(" ")
+    return [word[1:] for word in SPACED.findall(" " + text)] if text else []
 
 
 def encode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> DataFrame:
@@ -157,11 +154,11 @@ def encode(docs: DataFrame, model_file: str, most_words: int = MOST_WORDS) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, table = piece_model(model, most_words)
-        for batch in batches:
-            for at in range(0, len(batch), BATCH_ROWS):
-                part = batch.slice(at, BATCH_ROWS)
-                ids = table.ids(units_of(text.as_py()) for text in part.column(1))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+        for batch in parts(batches, 1):
+            texts = pc.replace_substring(pc.fill_null(batch.column(1), ""), SPACE, " ")
+            words, bounds = split_words(texts, ODD_SPACE, _words)
+            words, at = distinct(words)
+            yield pa.RecordBatch.from_arrays([batch.column(0), table.lists(table.find(words)[at], bounds)], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(run, "doc_id long, ids array<int>")

@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from hashlib import sha256
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +24,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from progmon.llm.byte_pairs import WORD_START, BytePairs, from_definition, parts, runs
+from progmon.llm.byte_pairs import WORD_START, BytePairs, read_definition
+from progmon.llm.units import UnitTable, distinct, flat, parts, runs, split_words
 from progmon.plans.storage import storage_root
 
 CHUNK = 1 << 16
@@ -119,26 +119,19 @@ class Tokenizers:
     """Tokenizer A, a byte-level BPE, and tokenizer B, a SentencePiece model."""
 
     def __init__(self, definition: str, model: bytes):
-        self._a: BytePairs = from_definition(definition)
-        self._b = own = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._a = BytePairs(*read_definition(definition))
+        own = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [bytes([int(p[3:5], 16)]) if own.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(map(own.id_to_piece, range(own.get_piece_size())))]
+        self._table = UnitTable(lambda words: flat(own.encode(words, num_threads=1)))
         self._b_bytes, self._b_ends = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
 
     def _b_encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts (each without the one space before it) in a row, and how many each has."""
-        spare = pc.match_substring_regex(texts, SPARE_SPACE)
-        if pc.any(spare).as_py():
-            words = pa.array([[t] if whole else t.split(" ") for t, whole in zip(texts.to_pylist(), spare.to_pylist())], pa.list_(pa.string()))
-        else:
-            words = pc.split_pattern(texts, " ")
-        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        words = words.flatten().dictionary_encode()
-        found = self._b.encode(words.dictionary.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids, place = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), words.indices.to_numpy()
-        values, offsets = runs(ids, (np.cumsum(sizes) - sizes)[place], sizes[place])
-        return values, np.diff(offsets[bounds])
+        words, bounds = split_words(texts, SPARE_SPACE, lambda text: [text])
+        words, at = distinct(words)
+        lists = self._table.lists(self._table.find(words)[at], bounds)
+        return lists.flatten().to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy()
 
     def tokens(self, a_texts: pa.Array, b_texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
         """Tokens of all texts, as if they were one, and how many of A and B each text has.

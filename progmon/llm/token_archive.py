@@ -8,7 +8,6 @@ archive lies wherever Spark can write, and lost or repeated tasks leave no half
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,44 +15,58 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from progmon.llm.byte_pairs import MIXED_SPACE, TIKTOKEN_PATTERN, WORD_START, read_definition, text_ids
 from progmon.llm.id_coder import decode_block, encode_block
-from progmon.llm.units import UnitTable
+from progmon.llm.units import UnitTable, flat, parts, runs
 
 END = 0
 BLOCK_IDS = 1 << 21
-BATCH_ROWS = 500
 SCHEMA = "part int, block int, doc_ids array<long>, lengths array<int>, ids binary"
-MIXED_SPACE = re.compile(r" (?:\s|$)")
 
 
-def _units(text: str | None, special: list[str]) -> list[str]:
-    """Units that are encoded alone: a byte-level BPE never merges over the start of a word.
+class _Encoder:
+    """Ids of texts by a byte-level BPE.
 
-    Texts in which a space meets other white space, or with the name of a special token,
-    stay whole.
+    New words go through the tiktoken library, which is several times faster than the
+    tokenizers library and gives the same ids for the same vocabulary. Only texts with the
+    name of a special token, which becomes that token, are left to the latter.
     """
-    if not text:
-        return []
-    if MIXED_SPACE.search(text) or any(s in text for s in special):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)] if first else [text]
-
-
-class _Encoder:
-    """A tokenizer with the ids of the units it has met."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._own = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self._own.get_added_tokens_decoder().values()]
-        self.alphabet = self._own.get_vocab_size()
-        self.table = UnitTable(lambda units: [e.ids for e in self._own.encode_batch_fast(units, add_special_tokens=False)], 1_000_000)
+        own, (tokens, _) = Tokenizer.from_str(definition), read_definition(definition)
+        self._special = [t.content for t in own.get_added_tokens_decoder().values()]
+        self._apart = "|".join([MIXED_SPACE, *map(re.escape, self._special)])
+        self.alphabet = own.get_vocab_size()
+        self._own, self._length = own, np.array([*map(len, tokens)])
+        self._fast = tiktoken.Encoding("words", pat_str=TIKTOKEN_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+        self._table = UnitTable(self._encode, 600_000)
+
+    def _named(self, text: str) -> bool:
+        return any(name in text for name in self._special)
+
+    def _split(self, text: str) -> list[str]:
+        return [text] if self._named(text) else WORD_START.split(text)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words that begin with their space can be encoded in one go and told apart by their bytes.
+        joined = np.fromiter((w[:1] == " " and w[1:2].isprintable() and w[1:2] not in ("", " ") and not self._named(w) for w in words), bool, len(words))
+        ids = self._fast.encode_to_numpy("".join([w for w, j in zip(words, joined) if j]), disallowed_special=()).astype(np.int32)
+        ends = np.searchsorted(np.cumsum(self._length[ids]), np.cumsum([len(w.encode()) for w, j in zip(words, joined) if j]), "right")
+        single, sizes = flat([self._own.encode(w, add_special_tokens=False).ids if self._named(w) else self._fast.encode_ordinary(w)
+                              for w, j in zip(words, joined) if not j])
+        begin, length = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        length[joined], length[~joined] = np.diff(ends, prepend=0), sizes
+        begin[joined], begin[~joined] = ends - length[joined], len(ids) + np.cumsum(sizes) - sizes
+        return runs(np.concatenate([ids, single]), begin, length)[0], length
+
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        return text_ids(self._table, texts, self._apart, self._split)
 
 
 @lru_cache(1)
@@ -81,19 +94,17 @@ def write_archive(docs: DataFrame, tokenizer_file: str, folder: str) -> None:
                    "ids": encode_block(np.concatenate(ids), own.alphabet)}
             return pa.RecordBatch.from_pylist([row], ARROW)
 
-        for batch in batches:
-            for at in range(0, len(batch), BATCH_ROWS):
-                rows = batch.slice(at, BATCH_ROWS)
-                found = own.table.ids(_units(text.as_py(), own.special) for text in rows.column(1))
-                ends, values = found.offsets.to_numpy(), found.values.to_numpy()
-                for name, start, end in zip(rows.column(0).to_pylist(), ends, ends[1:]):
-                    names.append(name)
-                    lengths.append(int(end - start) + 1)
-                    ids += [values[start:end], np.array([END], np.int32)]
-                    size += lengths[-1]
-                    if size >= BLOCK_IDS:
-                        yield packed()
-                        block, names, lengths, ids, size = block + 1, [], [], [], 0
+        for batch in parts(batches, 1):
+            found = own.ids(batch.column(1))
+            ends, values = found.offsets.to_numpy(), found.values.to_numpy()
+            for name, start, end in zip(batch.column(0).to_pylist(), ends, ends[1:]):
+                names.append(name)
+                lengths.append(int(end - start) + 1)
+                ids += [values[start:end], np.array([END], np.int32)]
+                size += lengths[-1]
+                if size >= BLOCK_IDS:
+                    yield packed()
+                    block, names, lengths, ids, size = block + 1, [], [], [], 0
         if names:
             yield packed()
 
