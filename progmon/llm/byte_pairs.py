@@ -31,7 +31,9 @@ PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{
 
 NEVER = np.iinfo(np.int64).max
 TREE_BYTES = 1 << 15
+# In Arrow's dialect: spaces before other white space or the end, and words that begin with a space.
 MIXED_SPACE = r" ([\s\pZ\x0b\x1c-\x1f\x{85}]|$)"
+JOINED = r"^ [^\s\pZ\x0b\x1c-\x1f\x{85}]"
 WORD_START = re.compile(r" (?=\S)")
 
 
@@ -153,9 +155,8 @@ class BytePairs:
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each has."""
         # Before a space with a character after it there is always a cut, so such words are split in one go.
-        joined = [bool(WORD_START.match(w)) for w in words]
-        order = np.argsort(joined, kind="stable")
-        alone = len(words) - sum(joined)
+        joined = pc.match_substring_regex(pa.array(words, pa.string()), JOINED).to_numpy(zero_copy_only=False)
+        order, alone = np.argsort(joined, kind="stable"), len(words) - joined.sum()
         words = [words[i] for i in order]
         pieces = [p for w in words[:alone] for p in self._pattern.findall(w)] + self._pattern.findall("".join(words[alone:]))
         ids, starts = self._tokens(pieces)

@@ -15,13 +15,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from progmon.llm.byte_pairs import MIXED_SPACE, TIKTOKEN_PATTERN, WORD_START, read_definition, text_ids
+from progmon.llm.byte_pairs import JOINED, MIXED_SPACE, TIKTOKEN_PATTERN, WORD_START, read_definition, text_ids
 from progmon.llm.id_coder import decode_block, encode_block
 from progmon.llm.units import UnitTable, flat, parts, runs
 
@@ -55,11 +56,15 @@ class _Encoder:
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Words that begin with their space can be encoded in one go and told apart by their bytes.
-        joined = np.fromiter((w[:1] == " " and w[1:2].isprintable() and w[1:2] not in ("", " ") and not self._named(w) for w in words), bool, len(words))
-        ids = self._fast.encode_to_numpy("".join([w for w, j in zip(words, joined) if j]), disallowed_special=()).astype(np.int32)
-        ends = np.searchsorted(np.cumsum(self._length[ids]), np.cumsum([len(w.encode()) for w, j in zip(words, joined) if j]), "right")
-        single, sizes = flat([self._own.encode(w, add_special_tokens=False).ids if self._named(w) else self._fast.encode_ordinary(w)
-                              for w, j in zip(words, joined) if not j])
+        own = pa.array(words, pa.string())
+        joined = pc.match_substring_regex(own, JOINED).to_numpy(zero_copy_only=False)
+        for name in self._special:
+            joined &= ~pc.match_substring(own, name).to_numpy(zero_copy_only=False)
+        together, alone = own.filter(pa.array(joined)), own.filter(pa.array(~joined)).to_pylist()
+        text = pc.binary_join(pa.array([together], pa.list_(pa.string())), "")[0].as_py()
+        ids = self._fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        ends = np.searchsorted(np.cumsum(self._length[ids]), np.cumsum(pc.binary_length(together).to_numpy()), "right")
+        single, sizes = flat([self._own.encode(w, add_special_tokens=False).ids if self._named(w) else self._fast.encode_ordinary(w) for w in alone])
         begin, length = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
         length[joined], length[~joined] = np.diff(ends, prepend=0), sizes
         begin[joined], begin[~joined] = ends - length[joined], len(ids) + np.cumsum(sizes) - sizes
