@@ -179,13 +179,10 @@ def text_ids(table: UnitTable, texts: pa.Array, apart: str, split: Callable[[str
     """Ids of each text from those of its words; see ``split_words`` for the last two arguments."""
     words, bounds = split_words(pc.fill_null(texts, ""), apart, split)
     # A word begins with the space before it, but for the first of a text.
-    leads = np.zeros(len(words), bool)
-    leads[bounds[:-1]] = True
-    first, first_at = distinct(words.filter(pa.array(leads)))
-    rest, rest_at = distinct(words.filter(pa.array(~leads)))
-    places = np.empty(len(words), np.int64)
-    places[leads] = table.find(first)[first_at]
-    places[~leads] = table.find([" " + w for w in rest])[rest_at]
+    first, first_at = distinct(words.take(pa.array(bounds[:-1])))
+    every, at = distinct(words)
+    places = table.find([" " + w for w in every])[at]
+    places[bounds[:-1]] = table.find(first)[first_at]
     return table.lists(places, bounds)
 
 
@@ -230,6 +227,24 @@ def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """(doc_id, ids, bytes) for every row of ``docs``, as ``encode`` and then ``decode`` give them.
+
+    Both are done in one pass, so the ids need not leave the worker in between.
+    """
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = byte_pairs(ranks)
+        for batch in parts(batches, 1):
+            ids = own.encode(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, own.decode(ids)], ["doc_id", "ids", "bytes"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, bytes binary")
+
+
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """(doc_id, ids, bytes) for every row of ``encoded`` (doc_id, ids); NULL ids give no bytes."""
     with open(ranks_file, "rb") as file:

@@ -85,8 +85,7 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE ids, and of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_pairs.decode(byte_pairs.encode(_table(spark, folder, "documents"), ranks), ranks)
+    decoded = byte_pairs.round_trip(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("bytes", 256).alias("decoded_sha256"))

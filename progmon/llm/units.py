@@ -8,13 +8,13 @@ ids of whole texts are then put together with array operations.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 6 << 20
 LONGEST = 40
 
 
@@ -49,7 +49,7 @@ class UnitTable:
     scripts without spaces. So its memory does not depend on the data.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 300_000):
         self._encode, self._most = encode, most
         self._place: dict[str, int] = {}
         self._ids, self._begin, self._size = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
@@ -60,8 +60,7 @@ class UnitTable:
 
     def find(self, words: Sequence[str]) -> np.ndarray:
         """A place for each of the distinct ``words``, valid until ``lists`` is called."""
-        known = self._place.get
-        places = np.fromiter((known(w, -1) for w in words), np.int64, len(words))
+        places = np.fromiter(map(self._place.get, words, repeat(-1)), np.int64, len(words))
         self._met[places[places >= 0]] = True
         missing = np.flatnonzero(places < 0)
         if len(missing):
@@ -73,7 +72,9 @@ class UnitTable:
             self._size = np.concatenate([self._size, sizes])
             self._ids = np.concatenate([self._ids, ids])
             self._met = np.concatenate([self._met, np.zeros(len(new), bool)])
-            self._place.update((w, i) for i, w in enumerate(new, first) if len(w) <= LONGEST)
+            self._place.update(zip(new, range(first, first + len(new))))
+            for word in [w for w in new if len(w) > LONGEST]:
+                del self._place[word]
         return places
 
     def lists(self, places: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -31,6 +31,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, tokenizers, library
     for r in rows:
         text = own[r.doc_id] or ""
         assert r.ids == library.encode_ordinary(text) and r.bytes == text.encode()
+    assert sorted(byte_pairs.round_trip(docs.union(docs.limit(2)), ranks).collect(), key=lambda r: r.doc_id) == sorted(rows, key=lambda r: r.doc_id)
     assert byte_pairs.encode(docs.limit(0), ranks).count() == 0
 
 
