@@ -42,9 +42,10 @@ class BytePairs:
 
     Any two neighbours that make up a token may merge, and a piece that is a token stays
     whole. With ``merges``, a list of such pairs, only those merge, also within tokens.
+    ``most_words`` words are remembered with their ids.
     """
 
-    def __init__(self, tokens: list[bytes], merges: list[tuple[bytes, bytes]] | None = None):
+    def __init__(self, tokens: list[bytes], merges: list[tuple[bytes, bytes]] | None = None, most_words: int = 300_000):
         rank = {token: i for i, token in enumerate(tokens)}
         allowed = None if merges is None else set(merges)
         self._first = np.array([rank[bytes([b])] for b in range(256)])
@@ -69,7 +70,7 @@ class BytePairs:
             ids, starts = self._tokens(list(whole))
             whole = {t: i for (t, i), at, n in zip(whole.items(), starts, np.diff(starts)) if n == 1 and ids[at] == i}
         self._whole = whole
-        self._table = UnitTable(self._encode)
+        self._table = UnitTable(self._encode, most_words)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair; ``NEVER`` if it is no token or a side is missing (-1)."""

@@ -103,10 +103,10 @@ def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common its links are."""
-    aligned = token_alignment.align(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    stored = new_folder(spark, "token-links")
-    token_alignment.summarise(aligned).write.parquet(stored)
-    summary = spark.read.parquet(stored)
-    scored = token_alignment.score_links(summary, token_alignment.link_counts(summary))
+    files, stored = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model")), new_folder(spark, "token-links")
+    aligned = token_alignment.align(_table(spark, folder, "documents"), *files, then=token_alignment.summary, schema=token_alignment.SUMMARY)
+    aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    summaries = spark.read.parquet(stored)
+    scored = token_alignment.score_links(summaries, token_alignment.link_counts(summaries))
     # No token is empty, so just one token of each tokenizer ends where a group does.
     return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

@@ -11,7 +11,7 @@ tasks puts the fragments of a text together.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from hashlib import sha256
@@ -30,6 +30,7 @@ from progmon.plans.storage import storage_root
 
 CHUNK = 1 << 16
 FAN_IN = 8
+MOST_WORDS, BATCH_BYTES = 100_000, 1 << 20  # for each tokenizer, and of text at once
 PIECE_START = re.compile(r"(?<! ) (?!\Z)")
 SPARE_SPACE = "^ |  | $"
 ALIGNED = "a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
@@ -119,11 +120,11 @@ class Tokenizers:
     """Tokenizer A, a byte-level BPE, and tokenizer B, a SentencePiece model."""
 
     def __init__(self, definition: str, model: bytes):
-        self._a = BytePairs(*read_definition(definition))
+        self._a = BytePairs(*read_definition(definition), MOST_WORDS)
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [bytes([int(p[3:5], 16)]) if own.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(map(own.id_to_piece, range(own.get_piece_size())))]
-        self._table = UnitTable(lambda words: flat(own.encode(words, num_threads=1)))
+        self._table = UnitTable(lambda words: flat(own.encode(words, num_threads=1)), MOST_WORDS)
         self._b_bytes, self._b_ends = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
 
     def _b_encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,7 +214,8 @@ def _join(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_table([_pack(first["row"], first["part"] // FAN_IN, first["doc_id"], exact, own)])])
 
 
-def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK) -> DataFrame:
+def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK,
+          then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str = "doc_id long, " + ALIGNED) -> DataFrame:
     """(doc_id, a_ids, b_ids, a_counts, b_counts) for every row of ``docs`` (doc_id, text).
 
     A are the tokens of the byte-level BPE in ``bpe_file`` and B those of the SentencePiece
@@ -223,13 +225,16 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK) -
     NULL and empty texts, and those that the tokens of A or B do not spell exactly, have
     no tokens. Repeated rows stay, other columns are ignored, an empty table gives an empty
     one. Texts of more than ``chunk`` characters are shared out over tasks.
+
+    ``then`` turns each batch of this result into one of ``schema`` before it leaves the
+    worker, for results that need not carry all tokens along, such as ``summary``.
     """
     with open(bpe_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
         files = a.read(), b.read()
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizers(*files)
-        for batch in parts(batches, 1):
+        for batch in parts(batches, 1, BATCH_BYTES):
             texts = pc.fill_null(batch.column(1), "")
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
             tokens, a_sizes, b_sizes = own.tokens(texts, texts)
@@ -237,8 +242,8 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK) -
             # Texts end at cuts, so each has the groups up to its last token.
             ends = np.searchsorted(a, np.concatenate([[0], np.cumsum(a_sizes)]), "right")
             counts = [_lists(np.diff(x, prepend=0), np.diff(ends)) for x in (a, b)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(tokens.a_ids, a_sizes), _lists(tokens.b_ids, b_sizes), *counts],
-                                             ["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
+            yield then(pa.RecordBatch.from_arrays([batch.column(0), _lists(tokens.a_ids, a_sizes), _lists(tokens.b_ids, b_sizes), *counts],
+                                                  ["doc_id", *Groups._fields]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,14 +268,15 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK) -
             for at in range(len(batch)):
                 row = {n: batch.column(n)[at] for n in batch.schema.names}
                 groups = _unpack(row).whole() if row["exact"].as_py() else NO_GROUPS
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, 1), *[_lists(v, [len(v)]) for v in groups]],
-                                                 ["doc_id", *Groups._fields])
+                yield then(pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, 1), *[_lists(v, [len(v)]) for v in groups]],
+                                                      ["doc_id", *Groups._fields]))
 
+    then = then or (lambda batch: batch)
     storage_root(docs.sparkSession)
     cut_names = ("row", "part", "doc_id", "a_at", "b_at", "a_text", "b_text")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     long = F.coalesce(F.char_length("text") > chunk, F.lit(False))
-    short = rows.where(~long).mapInArrow(whole, "doc_id long, " + ALIGNED)
+    short = rows.where(~long).mapInArrow(whole, schema)
     pieces = (rows.where(long).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
               .mapInArrow(cut, "row long, part int, doc_id long, a_at long, b_at long, a_text string, b_text string")).checkpoint()
     most = pieces.agg(F.max("part")).first()[0]
@@ -280,7 +286,7 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK) -
     while most > 0:
         found = found.groupBy("row", F.expr(f"part div {FAN_IN}")).applyInArrow(_join, FRAGMENT)
         most //= FAN_IN
-    return short.unionByName(found.mapInArrow(finish, "doc_id long, " + ALIGNED))
+    return short.unionByName(found.mapInArrow(finish, schema))
 
 
 SUMMARY = "doc_id long, n_a long, n_b long, groups_sha256 string, a_last array<int>, b_last array<int>"
@@ -288,63 +294,52 @@ _NUMBERS = [f"{i},".encode() for i in range(1 << 17)]
 NUMBER_TEXT, NUMBER_ENDS = np.frombuffer(b"".join(_NUMBERS), np.uint8), np.cumsum([0, *map(len, _NUMBERS)])
 
 
-def summarise(aligned: DataFrame) -> DataFrame:
-    """(doc_id, n_a, n_b, groups_sha256, a_last, b_last) for every row that ``align`` gives.
+def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """(doc_id, n_a, n_b, groups_sha256, a_last, b_last) of aligned texts; ``SUMMARY`` is the schema.
 
     The digest covers all groups as text: decimal ids of A and B with commas, '|' between A
     and B and ';' between groups. Texts without tokens have '' instead. The last two columns
     are the linked tokens of each group, those that end together at its end.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (a, b, a_counts, b_counts), many = (c.flatten().to_numpy() for c in batch.columns[1:]), batch.column(3)
-            a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
-            # All ids in the order of the text: the groups' A tokens, each followed by its B tokens.
-            ids = np.empty(len(a) + len(b), np.int64)
-            ids[np.arange(len(a)) + np.repeat(b_ends - b_counts, a_counts)] = a
-            ids[np.arange(len(b)) + np.repeat(a_ends, b_counts)] = b
-            text, offsets = runs(NUMBER_TEXT, NUMBER_ENDS[ids], np.diff(NUMBER_ENDS)[ids])
-            text[offsets[a_ends + b_ends - b_counts] - 1] = ord("|")
-            text[offsets[a_ends + b_ends] - 1] = ord(";")
-            groups = np.concatenate([[0], np.cumsum(pc.list_value_length(many).to_numpy())])
-            ends = offsets[np.concatenate([[0], a_ends + b_ends])[groups]]
-            digests = [sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
-            sizes = [pc.list_value_length(batch.column(c)).cast(pa.int64()) for c in (1, 2)]
-            last = [_lists(x[end - 1], np.diff(groups)) for x, end in ((a, a_ends), (b, b_ends))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *sizes, pa.array(digests, pa.string()), *last], [c.split()[0] for c in SUMMARY.split(", ")])
-
-    return aligned.select("doc_id", "a_ids", "b_ids", "a_counts", "b_counts").mapInArrow(run, SUMMARY)
-
-
-def link_counts(summary: DataFrame) -> DataFrame:
+    (a, b, a_counts, b_counts), many = (c.flatten().to_numpy() for c in batch.columns[1:]), batch.column(3)
+    a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
+    # All ids in the order of the text: the groups' A tokens, each followed by its B tokens.
+    ids = np.empty(len(a) + len(b), np.int64)
+    ids[np.arange(len(a)) + np.repeat(b_ends - b_counts, a_counts)] = a
+    ids[np.arange(len(b)) + np.repeat(a_ends, b_counts)] = b
+    text, offsets = runs(NUMBER_TEXT, NUMBER_ENDS[ids], np.diff(NUMBER_ENDS)[ids])
+    text[offsets[a_ends + b_ends - b_counts] - 1] = ord("|")
+    text[offsets[a_ends + b_ends] - 1] = ord(";")
+    groups = np.concatenate([[0], np.cumsum(pc.list_value_length(many).to_numpy())])
+    ends = offsets[np.concatenate([[0], a_ends + b_ends])[groups]]
+    digests = [sha256(text[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+    sizes = [pc.list_value_length(batch.column(c)).cast(pa.int64()) for c in (1, 2)]
+    last = [_lists(x[end - 1], np.diff(groups)) for x, end in ((a, a_ends), (b, b_ends))]
+    return pa.RecordBatch.from_arrays([batch.column(0), *sizes, pa.array(digests, pa.string()), *last], [c.split()[0] for c in SUMMARY.split(", ")])
+
+
+def link_counts(summaries: DataFrame) -> DataFrame:
     """(a, b, links): how often each token of A is linked with each of B.
 
     Of two linked tokens one ends with the bytes of the other. So however large the corpus,
     there are at most as many rows as both vocabularies together have bytes.
     """
-    links = summary.select(F.explode(F.arrays_zip(F.col("a_last").alias("a"), F.col("b_last").alias("b"))).alias("link"))
+    links = summaries.select(F.explode(F.arrays_zip(F.col("a_last").alias("a"), F.col("b_last").alias("b"))).alias("link"))
     return links.groupBy("link.a", "link.b").agg(F.count(F.lit(1)).alias("links"))
 
 
-def score_links(summary: DataFrame, counts: DataFrame) -> DataFrame:
-    """(doc_id, n_a, n_b, n_links, n_best, count_sum, groups_sha256) for every row of ``summary``.
+def score_links(summaries: DataFrame, counts: DataFrame) -> DataFrame:
+    """(doc_id, n_a, n_b, n_links, n_best, count_sum, groups_sha256) for every row of ``summaries``.
 
     ``count_sum`` adds up the counts of a text's links, and ``n_best`` says how many of them
-    are the most frequent link of their token of B, ties included. Each worker gets all of
-    ``counts``, which both vocabularies bound.
+    are the most frequent link of their token of B, ties included. ``summaries`` has a
+    column ``row`` besides, which tells its rows apart. All of ``counts``, which both vocabularies bound,
+    goes to each executor.
     """
-    known = counts.toPandas().sort_values(["a", "b"])
-    codes = known["a"].to_numpy(np.int64) << 32 | known["b"].to_numpy(np.int64)
-    number, best = known["links"].to_numpy(np.int64), (known["links"] == known.groupby("b")["links"].transform("max")).to_numpy()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c).flatten().to_numpy().astype(np.int64) for c in ("a_last", "b_last"))
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("a_last")).to_numpy())])
-            at = np.searchsorted(codes, a << 32 | b)
-            total, good = (np.concatenate([[0], np.cumsum(x[at])])[ends] for x in (number, best))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "n_a", "n_b")), *map(pa.array, (np.diff(ends), np.diff(good), np.diff(total))), batch.column("groups_sha256")],
-                ["doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return summary.mapInArrow(run, "doc_id long, n_a long, n_b long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    most = counts.groupBy("b").agg(F.max("links").alias("most"))
+    known = counts.join(most, "b").select("a", "b", "links", (F.col("links") == F.col("most")).cast("long").alias("best"))
+    links = summaries.select("row", F.explode(F.arrays_zip(F.col("a_last").alias("a"), F.col("b_last").alias("b"))).alias("link")).select("row", "link.*")
+    scores = links.join(F.broadcast(known), ["a", "b"]).groupBy("row").agg(
+        F.count(F.lit(1)).alias("n_links"), F.sum("best").alias("n_best"), F.sum("links").alias("count_sum"))
+    number = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return summaries.drop("a_last", "b_last").join(scores, "row", "left").select("doc_id", "n_a", "n_b", *number, "groups_sha256")

@@ -16,15 +16,16 @@ import pyarrow.compute as pc
 
 BATCH_BYTES = 6 << 20
 LONGEST = 40
+RUNS = 1 << 15
 
 
-def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text in a column, one row at least."""
+def parts(batches: Iterable[pa.RecordBatch], column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most so many bytes of text in a column, or of one row."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
         at = 0
         while at < len(batch):
-            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + BATCH_BYTES, "right")))
+            end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
             yield batch.slice(at, end - at)
             at = end
 
@@ -32,7 +33,11 @@ def parts(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordB
 def runs(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``values`` one after another, and the offset of each (and of the end)."""
     offsets = np.concatenate([[0], np.cumsum(length)])
-    return values[np.repeat(begin - offsets[:-1], length) + np.arange(offsets[-1])], offsets
+    found, shift = np.empty(offsets[-1], values.dtype), begin - offsets[:-1]
+    for at in range(0, len(length), RUNS):  # a part at a time, since places take eight bytes each
+        start, end = offsets[at], offsets[min(at + RUNS, len(length))]
+        found[start:end] = values[np.repeat(shift[at:at + RUNS], length[at:at + RUNS]) + np.arange(start, end)]
+    return found, offsets
 
 
 def flat(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -87,7 +87,7 @@ def test_fragments_may_be_joined_in_any_order():
 def test_link_counts_and_digests(spark):
     rows = [(1, [1, 2, 3], [4, 5], [1, 2], [1, 1]), (2, [1], [4], [1], [1]), (None, [6, 7, 9], [4, 4, 8], [1, 1, 1], [1, 1, 1]), (4, [], [], [], [])]
     aligned = spark.createDataFrame(rows, f"doc_id long, {token_alignment.ALIGNED}")
-    summary = token_alignment.summarise(aligned)
+    summary = aligned.mapInArrow(lambda batches: map(token_alignment.summary, batches), token_alignment.SUMMARY).withColumn("row", F.xxhash64("doc_id"))
     counts = token_alignment.link_counts(summary)
     assert {tuple(r) for r in counts.collect()} == {(1, 4, 2), (3, 5, 1), (6, 4, 1), (7, 4, 1), (9, 8, 1)}
     digest = lambda text: sha256(text.encode()).hexdigest()
