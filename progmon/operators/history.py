@@ -56,6 +56,32 @@ def kpis_by_year_region(facts: DataFrame, registry: DataFrame) -> DataFrame:
     return regional.unionByName(national).select(*KPI_HISTORY_COLUMNS)
 
 
+def kpi_revision_history(facts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each academic year's headline measures as they stood at the end of every month.
+
+    Only forms that had arrived by then count. Nothing is computed again for each month: every
+    school is counted in the month of its first form (and of its first held session), all
+    other measures are sums, and the months of a year are then added up in order.
+    """
+    arrived = _dated(facts).where("submission_date IS NOT NULL").withColumn("as_of", F.last_day("submission_date"))
+    partials = school_partials(arrived, Scope(year=None), keys=[YEAR, "as_of"])
+    earlier = Window.partitionBy(YEAR, "school").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+    named = F.col("school").isNotNull()
+    counts = {"schools_reporting": F.count_if(named & F.col("before").isNull()),
+              "schools_held": F.count_if(named & (F.col("rows_held") > 0) & (F.coalesce("before", F.lit(0)) == 0))}
+    monthly = (partials.withColumn("before", F.sum("rows_held").over(earlier)).groupBy(YEAR, "as_of")
+               .agg(*[c.alias(name) for name, c in counts.items()], *[F.sum(c).alias(c) for c in ADDITIVE]))
+    so_far = Window.partitionBy(YEAR).orderBy("as_of")
+    known = monthly.select(YEAR, "as_of", *[F.sum(c).over(so_far).alias(c) for c in [*counts, *ADDITIVE]])
+    share = lambda part, whole: r1(F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double")) * 100.0)
+    return known.withColumn("total", national_total_value(registry)).select(
+        YEAR, "as_of", "schools_reporting", "schools_held", F.col("rows_all").alias("total_submissions"), F.col("rows_held").alias("total_sessions_held"),
+        F.coalesce("students", F.lit(0)).cast("long").alias("total_students"),
+        r1(F.try_divide(F.col("pct_tenths").cast("double"), F.col("pct_n") * 10.0)).alias("avg_participation"),
+        share("ht_true", "ht_known").alias("ht_present_pct"), share("dis_true", "dis_known").alias("disability_rate"),
+        share("schools_reporting", "total").alias("coverage_pct"))
+
+
 def scorecard_by_year(facts: DataFrame, registry: DataFrame) -> DataFrame:
     """The ranked regional scorecard of every academic year (ranks restart each year)."""
     metrics = metrics_from_partials(region_partials(_dated(facts), Scope(year=None), keys=[YEAR]),
@@ -291,3 +317,15 @@ g AS (SELECT academic_year, school, CAST(count(*) AS BIGINT) AS sessions_covered
 SELECT academic_year, school, sessions_covered,
        {r1_sql('CAST(sessions_covered AS DOUBLE) / (SELECT count(DISTINCT session_clean) FROM session_catalogue) * 100.0')} AS pct_covered
 FROM g"""
+
+KPI_REVISION_HISTORY_SQL = f"""WITH {FACTS_CTE},
+known AS (SELECT DISTINCT academic_year, last_day(submission_date) AS as_of FROM facts WHERE academic_year IS NOT NULL AND submission_date IS NOT NULL),
+forms AS (SELECT k.as_of, f.*, held_status = 'Held' AS held FROM known k JOIN facts f ON f.academic_year = k.academic_year AND f.submission_date <= k.as_of)
+SELECT academic_year, as_of, count(DISTINCT school) AS schools_reporting, count(DISTINCT CASE WHEN held THEN school END) AS schools_held,
+       count(*) AS total_submissions, CAST(count_if(held) AS BIGINT) AS total_sessions_held,
+       CAST(coalesce(sum(CASE WHEN held THEN total_attended END), 0) AS BIGINT) AS total_students,
+       {r1_sql(mean_tenths_sql("CASE WHEN held THEN participation_pct END"))} AS avg_participation,
+       {r1_sql(pct_true_sql("CASE WHEN held THEN headteacher_present END"))} AS ht_present_pct,
+       {r1_sql(pct_true_sql("CASE WHEN held THEN disability_included END"))} AS disability_rate,
+       {r1_sql("count(DISTINCT school) / (SELECT sum(region_total) FROM region_registry) * 100.0")} AS coverage_pct
+FROM forms GROUP BY academic_year, as_of"""

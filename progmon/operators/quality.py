@@ -260,16 +260,16 @@ WHERE school IS NOT NULL AND region IS NOT NULL AND session_date IS NOT NULL AND
 GROUP BY ALL HAVING count(DISTINCT submission_id) >= 2"""
 
 
-def _norm_sql(x: str) -> str:
+def norm_sql(x: str) -> str:
     return f"lower(regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
 
 
 SCHOOL_IDENTITY_RESOLUTION_SQL = f"""WITH p AS (
   SELECT school, region, count(*) AS rows FROM session_reports
   WHERE school IS NOT NULL AND school <> '' GROUP BY school, region),
-k AS (SELECT school, region, {_norm_sql('school')} AS school_key,
-             CASE WHEN region IS NULL OR region = '' THEN NULL ELSE {_norm_sql('region')} END AS region_key,
+k AS (SELECT school, region, {norm_sql('school')} AS school_key,
+             CASE WHEN region IS NULL OR region = '' THEN NULL ELSE {norm_sql('region')} END AS region_key,
              rows FROM p)
 SELECT k.school, k.region, k.school_key, k.region_key, g.region AS registry_region,
        CAST(k.rows AS BIGINT) AS rows
-FROM k LEFT JOIN region_registry g ON k.region_key = {_norm_sql('g.region')}"""
+FROM k LEFT JOIN region_registry g ON k.region_key = {norm_sql('g.region')}"""

@@ -51,6 +51,14 @@ def session_quality_by_topic(facts: DataFrame, catalogue: DataFrame, scope: Scop
                     "valuable_pct", "impact_pct", "applied_pct"))
 
 
+def with_catalogue_number(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the number of the catalogue session that ``session_text`` means, NULL if there is none."""
+    digits = F.regexp_extract("session_text", SESSION_NUMBER, 1)
+    number = F.when(F.lower(digits) == "zero", 0).otherwise(digits.try_cast("int"))
+    known = small(catalogue.select("session_number"))
+    return rows.withColumn("_number", number).join(known, F.col("_number") == F.col("session_number"), "left").drop("_number")
+
+
 def session_text_resolution(reports: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every wording of a session name with the number the standard rules give it and the
     catalogue number it means, and how many forms use it.
@@ -60,13 +68,13 @@ def session_text_resolution(reports: DataFrame, catalogue: DataFrame) -> DataFra
     """
     wordings = (reports.where("session_text != ''").groupBy("session_text")
                 .agg(F.count_distinct("submission_id").alias("forms")))
-    digits = F.regexp_extract("session_text", SESSION_NUMBER, 1)
-    number = F.when(F.lower(digits) == "zero", 0).otherwise(digits.try_cast("int"))
-    known = small(catalogue.select(F.col("session_number").alias("catalogue_number")))
-    return (with_session(wordings).withColumn("number", number)
-            .join(known, F.col("number") == F.col("catalogue_number"), "left")
-            .select("session_text", F.col("session_num").alias("standard_number"), "catalogue_number", "forms"))
+    return with_catalogue_number(with_session(wordings), catalogue).select(
+        "session_text", F.col("session_num").alias("standard_number"), F.col("session_number").alias("catalogue_number"), "forms")
+
 
+# The catalogue number that a row's ``session_text`` means, in DuckDB's dialect.
+CATALOGUE_NUMBER_SQL = r"""(SELECT session_number FROM session_catalogue WHERE session_number = TRY_CAST(replace(
+  lower(regexp_extract(session_text, '(?i)(?:^|[^\pL])(?:session|lesson|s)\s*([0-9]+|zero)', 1)), 'zero', '0') AS INTEGER))"""
 
 # DuckDB reference SQL for the default scope (academic year 2025/2026, no other filter).
 _HELD_CTE = f"""{FACTS_CTE},

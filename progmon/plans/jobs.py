@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.operators import (
-    approx, curriculum, equity, history, models, national, quality, records, regional, schools, sessions,
+    approx, consolidation, curriculum, equity, history, journeys, models, national, quality, records, regional, schools, sessions,
 )
 from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope, prefilter_reports
 from progmon.operators.scope import all_scope as _all_scope
 from progmon.operators.scope import held_scope as _held_scope
-from progmon.plans import facts_store, refresh, storage
+from progmon.plans import facts_store, refresh, register, storage
 from progmon.sources import sinks, tables
 
 
@@ -421,3 +421,47 @@ def region_weekly_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def curriculum_completion(spark: SparkSession, base: str) -> DataFrame:
     return history.curriculum_completion(_facts(spark, base), _catalogue(spark, base))
+
+
+def consolidate_session_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Write one record per session, and each replaced form with its successor; return the records."""
+    folder = storage.new_folder(spark, "consolidated")
+    tagged = consolidation.tag_replaced(tables.session_reports(spark, base), _registry(spark, base), _catalogue(spark, base)).checkpoint()
+    consolidation.consolidated(tagged).write.parquet(f"{folder}/records")
+    consolidation.replaced(tagged).write.parquet(f"{folder}/replaced")
+    return spark.read.parquet(f"{folder}/records")
+
+
+def _repaired(spark: SparkSession, base: str) -> DataFrame:
+    return consolidation.repair_session_reports(tables.session_reports(spark, base), _registry(spark, base))
+
+
+def repair_session_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Write the repaired reports, and every repaired value with its old text; return the reports."""
+    folder = storage.new_folder(spark, "repaired")
+    _repaired(spark, base).write.parquet(f"{folder}/reports")
+    repaired = spark.read.parquet(f"{folder}/reports")
+    consolidation.repairs(repaired).write.parquet(f"{folder}/repairs")
+    return repaired.select(*consolidation.REPAIRED_COLUMNS)
+
+
+def build_school_register(spark: SparkSession, base: str) -> DataFrame:
+    """A first register of all schools; later runs update one folder, see ``plans.register``."""
+    return register.update_register(spark, storage.new_folder(spark, "schools"), tables.session_reports(spark, base), _registry(spark, base))
+
+
+def kpi_revision_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.kpi_revision_history(_facts(spark, base), _registry(spark, base))
+
+
+def school_dropout_curve(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.school_dropout_curve(_repaired(spark, base), _registry(spark, base))
+
+
+def session_paths(spark: SparkSession, base: str) -> DataFrame:
+    storage.storage_root(spark)
+    return journeys.session_paths(_repaired(spark, base), _catalogue(spark, base))
+
+
+def headteacher_continuity(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.headteacher_continuity(_repaired(spark, base))
