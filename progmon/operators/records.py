@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from progmon.functions.exprs import band_index
-from progmon.operators.ordering import number_small
+from progmon.operators.ordering import sequence_number
 from progmon.operators.regional import registry_coverage, scorecard_from_coverage
 from progmon.operators.scope import Scope, held_scope
 from progmon.functions.sqltext import band_sql
@@ -89,8 +89,8 @@ def report_page(report: DataFrame, kind: str, sort_by: str, descending: bool = F
                 page: int = 1) -> DataFrame:
     """One sorted page of a report (NULLs last either way), with its 1-based position.
 
-    A distributed top-(page * size) sort keeps only what the page needs; a page past the
-    end is empty.
+    The rows are numbered where they lie after a distributed sort, so late pages cost no more
+    than the first and no task gathers the rows before a page. A page past the end is empty.
     """
     size, tie = PAGED_REPORTS[kind]
     if page < 1:
@@ -99,8 +99,7 @@ def report_page(report: DataFrame, kind: str, sort_by: str, descending: bool = F
     # rows sharing a submission id are exact copies, so the tie-break makes the order total
     order = [key, F.col(tie).asc()]
     first = (page - 1) * size
-    top = report.orderBy(*order).limit(first + size)
-    return number_small(top, order).where(F.col("position") > first)
+    return sequence_number(report, order).where(F.col("position").between(first + 1, first + size))
 
 
 def scorecard_page(facts: DataFrame, registry: DataFrame, scope: Scope = Scope(),
@@ -135,13 +134,6 @@ FROM ({SUBMISSION_RECORDS_SQL})
 WHERE coalesce({_RECORD_TEXT}, FALSE) AND attend_pct BETWEEN 50 AND 100"""
 
 
-def _report_page_sql() -> str:
-    from progmon.operators.regional import REGIONAL_SCORECARD_SQL
-    return f"""WITH sc AS ({REGIONAL_SCORECARD_SQL}),
-o AS (SELECT sc.*, CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, g.region_order) AS INTEGER) AS position
-      FROM sc JOIN region_registry g ON sc.region = g.region)
-SELECT * FROM o WHERE position BETWEEN 1 AND 16"""
-
-
-# Page 1 of the regional scorecard by score, highest first (the registered page).
-REPORT_PAGE_SQL = _report_page_sql()
+# Page 1 of the records by attendance, highest first (the registered page).
+REPORT_PAGE_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY attend_pct DESC NULLS LAST, submission_id) AS INTEGER) AS position, *
+FROM ({SUBMISSION_RECORDS_SQL}) QUALIFY position <= 15"""

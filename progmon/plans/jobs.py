@@ -268,9 +268,8 @@ def table_search(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_page(spark: SparkSession, base: str) -> DataFrame:
-    """Page 1 of the regional scorecard sorted by score, highest first."""
-    return records.scorecard_page(_scoped_facts(spark, base), _registry(spark, base), Scope(),
-                                  sort_by="score", descending=True, page=1)
+    """Page 1 of the submission records sorted by attendance, highest first."""
+    return records.records_page(_scoped_facts(spark, base), Scope(), sort_by="attend_pct", descending=True, page=1)
 
 
 def filter_domains(spark: SparkSession, base: str) -> DataFrame:
