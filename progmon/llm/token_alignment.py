@@ -286,7 +286,8 @@ def align(docs: DataFrame, bpe_file: str, piece_file: str, chunk: int = CHUNK,
     while most > 0:
         found = found.groupBy("row", F.expr(f"part div {FAN_IN}")).applyInArrow(_join, FRAGMENT)
         most //= FAN_IN
-    return short.unionByName(found.mapInArrow(finish, schema))
+    # Stored here, so that no task needs workers for joining and for unpacking at once.
+    return short.unionByName(found.checkpoint().mapInArrow(finish, schema))
 
 
 SUMMARY = "doc_id long, n_a long, n_b long, groups_sha256 string, a_last array<int>, b_last array<int>"

@@ -20,7 +20,10 @@ RUNS = 1 << 15
 
 
 def parts(batches: Iterable[pa.RecordBatch], column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most so many bytes of text in a column, or of one row."""
+    """The same rows in batches of at most so many bytes of text in a column, or of one row.
+
+    After the last one, memory that is no longer used goes back to the machine.
+    """
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
         at = 0
@@ -28,6 +31,9 @@ def parts(batches: Iterable[pa.RecordBatch], column: int, most: int = BATCH_BYTE
             end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
             yield batch.slice(at, end - at)
             at = end
+    # The worker stays for later tasks, and Arrow would keep what this one needed.
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
