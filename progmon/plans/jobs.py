@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.operators import (
-    approx, consolidation, curriculum, equity, history, journeys, models, national, quality, records, regional, schools, sessions,
+    activity, approx, consolidation, curriculum, equity, history, journeys, models, national, quality, records, regional, schools, sessions,
 )
 from progmon.operators.prepare import prepare
 from progmon.operators.scope import Scope, prefilter_reports
@@ -464,3 +464,15 @@ def session_paths(spark: SparkSession, base: str) -> DataFrame:
 
 def headteacher_continuity(spark: SparkSession, base: str) -> DataFrame:
     return journeys.headteacher_continuity(_repaired(spark, base))
+
+
+def active_schools_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Store the monthly counts, then answer every period from them."""
+    stored = storage.new_folder(spark, "monthly-activity")
+    activity.monthly_activity(_repaired(spark, base)).write.parquet(stored)
+    return activity.active_schools_by_period(spark.read.parquet(stored), _registry(spark, base))
+
+
+def activity_breaks(spark: SparkSession, base: str) -> DataFrame:
+    storage.storage_root(spark)
+    return activity.activity_breaks(_repaired(spark, base))

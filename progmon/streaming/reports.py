@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from progmon.functions.exprs import week_start
+from progmon.operators.consolidation import identity_key, with_repaired_date
 from progmon.operators.national import KPI_COLUMNS, kpis_from_partials, national_total_value, school_partials
 from progmon.operators.prepare import RAW_SCHEMA, prepare
 from progmon.operators.schools import followup_from_pairs, number_followup, pair_stats
 from progmon.operators.scope import Scope
 
+SILENT_DAYS = 56
 RAW_DDL = ", ".join(f"{n} {t}" for n, t in RAW_SCHEMA)
 STREAM_FACT_COLUMNS = ["submission_id", "school", "region", "session_date", "academic_year",
                        "held_status", "participation_pct", "session_clean", "session_num"]
@@ -118,3 +120,43 @@ def stream_followup_schools(spark: SparkSession, source: str, output: str, check
         return number_followup(followup_from_pairs(batch))
 
     return _run_snapshots(spark, pairs, output, checkpoint, finish)
+
+
+def silences(schools: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
+    """Every time a school held no session for ``days`` days, from its ``dates`` and the latest arrival of any form."""
+    dates, latest = F.array_sort("dates"), schools.agg(F.max("arrived")).scalar()
+    gaps = F.transform(dates, lambda day, i: F.struct(day.alias("last_session"), F.date_add(day, days).alias("alert_date"),
+                                                      F.get(dates, i + 1).alias("resumed_on")))
+    standing = (F.col("alert_date") <= F.col("latest")) & (F.col("resumed_on").isNull() | (F.col("resumed_on") > F.col("alert_date")))
+    return (schools.where("school_key IS NOT NULL").select("region_key", "school_key", F.explode(gaps).alias("gap"))
+            .select("region_key", "school_key", "gap.*").withColumn("latest", latest).where(standing).drop("latest"))
+
+
+def stream_silent_schools(spark: SparkSession, source: str, output: str, checkpoint: str,
+                          days: int = SILENT_DAYS, files_per_batch: int = 1) -> DataFrame:
+    """Alerts for schools that held no session for ``days`` days, withdrawn when a late form shows that they did.
+
+    The state is each school's set of days with a session, so copies of a form and the order
+    of arrival make no difference and no ids are kept. Time is the latest arrival of any form.
+    Forms without a school, region or day only move time on, in a group of their own.
+    """
+    forms = with_repaired_date(report_stream(spark, source, files_per_batch)).select(
+        identity_key("region").alias("region_key"), identity_key("school").alias("school_key"),
+        F.when(F.col("held_code") == 1, F.col("session_date")).alias("day"), "arrived")
+    known = F.col("region_key").isNotNull() & F.col("school_key").isNotNull() & F.col("day").isNotNull()
+    schools = (forms.select(*[F.when(known, F.col(c)).alias(c) for c in ("region_key", "school_key", "day")], "arrived")
+               .groupBy("region_key", "school_key").agg(F.collect_set("day").alias("dates"), F.max("arrived").alias("arrived")))
+
+    def with_marker(batch: DataFrame) -> DataFrame:
+        # A row without a school stands for the batch itself, which may leave no alert at all.
+        alerts = silences(batch, days)
+        marker = batch.agg(F.count(F.lit(1))).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in alerts.schema.fields])
+        return alerts.unionByName(marker)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read several times, but the state should be updated once
+        _snapshot_sink(output, with_marker)(batch, batch_id)
+        batch.unpersist()
+
+    _run(schools.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))
+    return latest_snapshot(spark, output).where("school_key IS NOT NULL")
