@@ -26,7 +26,7 @@ from progmon.plans.storage import storage_root
 
 TILE = 4096
 STRIP = 512
-SLACK = 1e-5  # covers rounding in the bounds themselves
+ROUNDING = float(np.finfo(np.float32).eps)
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,14 +36,23 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.float32), scale[:, 0], np.linalg.norm(unit - whole * scale, axis=1)
 
 
+def near_one(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which changes no digit, so that its squares neither over- nor underflow."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places (i, j) of all rows of two sets with cosine >= threshold, strip by strip."""
+    left, right = near_one(left), near_one(right)
     size = [np.linalg.norm(x, axis=1, keepdims=True) for x in (left, right)]
     (a, scale_a, rest_a), (b, scale_b, rest_b) = quantised(left / size[0]), quantised(right / size[1])
+    # A float32 sum of d products is off by at most about d roundings of the sum of their sizes, here at most
+    # the product of two lengths (each below 1 + rest); scaling adds a few roundings more.
+    slack = (left.shape[1] + 8) * ROUNDING * (1 + rest_a.max(initial=0)) * (1 + rest_b.max(initial=0))
     for at in range(0, len(a), STRIP):
         part = slice(at, at + STRIP)
         # cosine <= product + rest_a |quantised b| + rest_b, and |quantised b| <= 1 + rest_b
-        low = threshold - SLACK - rest_b - rest_a[part].max() * (1 + rest_b)
+        low = threshold - slack - rest_b - rest_a[part].max() * (1 + rest_b)
         near = (a[part] * scale_a[part, None].astype(np.float32)) @ b.T >= (low / scale_b).astype(np.float32)
         i, j = np.nonzero(near)
         for k in range(0, len(i), 1 << 16):

@@ -28,6 +28,17 @@ def mixed_texts():
     return MIXED + ["".join(random.choices(signs, k=random.randint(0, 60))) for _ in range(3000)]
 
 
+@pytest.mark.parametrize("size", [1e200, 1e-200, 5e-324, 1.7e308])
+def test_extreme_vectors_hide_no_links(size):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(40, 300))
+    rows = np.concatenate([base, base + 0.1 * rng.normal(size=base.shape), np.sign(base[:1]) * size])
+    unit = np.sign(rows[-1:]) / np.sqrt(300)
+    unit = np.concatenate([rows[:-1] / np.linalg.norm(rows[:-1], axis=1, keepdims=True), unit])
+    found = {(int(a), int(b)) for x, y in embedding_groups.close_pairs(rows, rows, 0.7) for a, b in zip(x, y)}
+    assert found == set(zip(*map(list, (i.tolist() for i in np.nonzero(unit @ unit.T >= 0.7)))))
+
+
 def test_embeddings_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(60, 8))
