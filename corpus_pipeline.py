@@ -30,18 +30,37 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
             .select(*DOCUMENTS))
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same; ids may repeat or be missing."""
+    stored = new_folder(spark, "numbered")
+    docs.select(*DOCUMENTS, F.monotonically_increasing_id().alias("row")).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return docs.join(rows.select("row"), "row", "left_anti").select(*DOCUMENTS)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("row").alias("doc_id"), "text")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.simhash_groups(docs.where("doc_id IS NOT NULL"), shingle_words=3, max_bits=2)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*DOCUMENTS)
+    """Keep one document of each near-duplicate group: that with the smallest id."""
+    docs = numbered(spark, docs)
+    groups = simhash.simhash_groups(_by_row(docs), shingle_words=3, max_bits=2).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    members = docs.select("doc_id", "row").join(groups, "row")
+    first = members.groupBy("component_id").agg(F.min(order)["row"].alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return _without(docs, groups.join(first, "component_id").where("row != first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    judged = decontaminate.contamination(decontaminate.benchmark_hits(docs, benchmark))
-    return docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*DOCUMENTS)
+    docs = numbered(spark, docs)
+    judged = decontaminate.contamination(decontaminate.benchmark_hits(_by_row(docs), benchmark))
+    return _without(docs, judged.where("contaminated").select(F.col("doc_id").alias("row")))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
