@@ -56,6 +56,17 @@ def test_embeddings_match_all_pairs(spark):
     assert embedding_groups.similar_embeddings(table.limit(0)).count() == 0
 
 
+def test_tiles_meet_once_and_are_not_copied_for_each_pair(spark, capsys):
+    for n in (1, 2, 5, 6):
+        tiles = spark.range(n).withColumnRenamed("id", "tile").withColumn("values", F.array("tile")).checkpoint()
+        pairs = embedding_groups.tile_pairs(tiles, n)
+        got = sorted(tuple(sorted((r.a_tile, r.b_tile))) for r in pairs.collect())
+        assert got == [(a, b) for a in range(n) for b in range(a, n)]
+        pairs.explain()
+        plan = capsys.readouterr().out
+        assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_quality_is_right_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
