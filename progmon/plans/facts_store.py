@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from progmon.operators.prepare import prepare
+from progmon.plans.storage import open_partitions
 
 
 def write_facts(facts: DataFrame, path: str) -> None:
-    (facts.write.mode("errorifexists")
-     .partitionBy("academic_year")
-     .parquet(path))
+    with open_partitions(facts.sparkSession):
+        (facts.write.mode("errorifexists")
+         .partitionBy("academic_year")
+         .parquet(path))
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
