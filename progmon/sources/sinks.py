@@ -19,6 +19,7 @@ from progmon.functions.exprs import num_text
 from progmon.operators.prepare import FACTS_CTE
 
 NA = "NA"
+ROWS_PER_FILE = 200_000  # a file with line breaks inside fields is read back by one task
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:
@@ -34,13 +35,13 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", order=None) -> str:
+def write_csv(df: DataFrame, path: str, sep: str = ",", order=None, rows_per_file: int = ROWS_PER_FILE) -> str:
     out = _csv_ready(df)
     if order:
         out = out.orderBy(*order)
     (out.write.mode("errorifexists")
      .option("header", True).option("sep", sep).option("nullValue", NA)
-     .option("quote", '"').option("escape", '"')
+     .option("quote", '"').option("escape", '"').option("maxRecordsPerFile", rows_per_file)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
