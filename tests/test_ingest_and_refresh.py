@@ -2,10 +2,11 @@
 
 import pytest
 
+from progmon.operators import quality
 from progmon.operators.prepare import RAW_COLUMNS, prepare
 from progmon.operators.scope import Scope
-from progmon.plans import refresh
-from progmon.sources import csv_reports
+from progmon.plans import facts_store, refresh
+from progmon.sources import csv_reports, sinks
 from tests import golden
 
 
@@ -72,3 +73,20 @@ def test_refresh_writes_every_output(spark, tmp_path):
     assert set(rows) == set(refresh.DASHBOARD_OUTPUTS)
     assert rows["regional_scorecard"] == 3 and rows["followup_schools"] == 3
     assert (tmp_path / "dash" / "school_summary").is_dir()
+
+
+def test_exports_are_split_so_that_tasks_can_share_reading(spark, tmp_path):
+    rows = spark.createDataFrame([(i, "made up\nfor the test") for i in range(10)], "id int, note string").coalesce(1)
+    path = sinks.write_csv(rows, str(tmp_path / "out"), rows_per_file=4)
+    assert len(list((tmp_path / "out").glob("part-*"))) == 3
+    assert sorted(sinks.read_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    kind = type(spark.range(0).write)
+    write = kind.parquet
+    monkeypatch.setattr(kind, "parquet", lambda self, path: (seen.append(spark.conf.get(name, None)), write(self, path))[1])
+    facts = facts_store.build_session_facts(spark, golden.reports(spark), str(tmp_path / "facts"))
+    quality.write_quarantine(quality.tag_quarantine(facts, golden.registry(spark)), str(tmp_path / "clean"), str(tmp_path / "rest"))
+    assert seen == ["64"] * 3 and spark.conf.get(name, None) is None
