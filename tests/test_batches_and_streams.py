@@ -39,6 +39,17 @@ def test_batches_apply_in_any_order_and_once(spark, tmp_path):
     assert sorted(_cols(got).collect()) == sorted(_cols(prepare(raw, with_week=False)).collect())
 
 
+def test_a_batch_writes_its_own_rows_only_and_replaces_earlier_ones(spark, tmp_path):
+    raw = golden.reports(spark)
+    table = str(tmp_path / "facts")
+    changed = raw.where("submission_id = 2").withColumn("school", F.lit("Made-up School"))
+    merge_report_batches(spark, table, [(1, raw)])
+    got = merge_report_batches(spark, table, [(2, changed), (3, changed)])
+    want = raw.where("submission_id != 2").unionByName(changed)
+    assert sorted(_cols(got).collect()) == sorted(_cols(prepare(want, with_week=False)).collect())
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{table}/parts").count() == raw.count() + 2
+
+
 def test_unreadable_manifest_is_an_error_not_an_empty_table(spark, tmp_path):
     broken = tmp_path / "facts" / "manifests" / "sequence=1" / "run=x"
     broken.mkdir(parents=True)
