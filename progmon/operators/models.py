@@ -13,6 +13,7 @@ from progmon.functions.exprs import exact_mean_tenths, week_start
 from progmon.operators.prepare import HELD
 from progmon.operators.schools import followup_from_pairs, pair_stats, school_rollup
 from progmon.operators.scope import Scope, held_scope
+from progmon.plans.storage import storage_root
 
 YEAR = "academic_year"
 RISK_FEATURES = ["held_sessions", "log_rows", "held_share", "avg_rate", "rate_missing",
@@ -82,7 +83,9 @@ def _with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def train_followup_risk(facts: DataFrame, train_year: str = "2023/2024"):
     """Logistic regression on pairs of ``train_year`` labelled by the next year's list."""
-    data = _with_labels(pair_features(facts, train_year), followup_labels(facts, train_year))
+    storage_root(facts.sparkSession)
+    # Fitting reads the rows several times; without the checkpoint each time would clean all reports again.
+    data = _with_labels(pair_features(facts, train_year), followup_labels(facts, train_year)).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
