@@ -28,6 +28,7 @@ from progmon.operators.national import KPI_COLUMNS, kpis_from_partials, national
 from progmon.operators.prepare import RAW_SCHEMA, prepare
 from progmon.operators.schools import followup_from_pairs, number_followup, pair_stats
 from progmon.operators.scope import Scope
+from progmon.plans.storage import storage_root
 
 SILENT_DAYS = 56
 RAW_DDL = ", ".join(f"{n} {t}" for n, t in RAW_SCHEMA)
@@ -65,7 +66,9 @@ def stream_session_facts(spark: SparkSession, source: str, output: str, checkpoi
 
 def _snapshot_sink(path: str, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch).withColumn("batch_id", F.lit(batch_id))
+        storage_root(batch.sparkSession)
+        # A result may read the batch several times, but the state should be updated once.
+        (finish(batch.checkpoint()).withColumn("batch_id", F.lit(batch_id))
          .write.mode("append").partitionBy("batch_id").parquet(path))
     return write
 
@@ -153,10 +156,4 @@ def stream_silent_schools(spark: SparkSession, source: str, output: str, checkpo
         marker = batch.agg(F.count(F.lit(1))).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in alerts.schema.fields])
         return alerts.unionByName(marker)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read several times, but the state should be updated once
-        _snapshot_sink(output, with_marker)(batch, batch_id)
-        batch.unpersist()
-
-    _run(schools.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))
-    return latest_snapshot(spark, output).where("school_key IS NOT NULL")
+    return _run_snapshots(spark, schools, output, checkpoint, with_marker).where("school_key IS NOT NULL")

@@ -82,3 +82,17 @@ def test_streams_match_batch_results(spark, tmp_path):
     weekly = streams.stream_weekly_status_counts(spark, source, str(tmp_path / "w"), str(tmp_path / "wc"))
     want = national.weekly_status_counts(batch, national.Scope(year=None)).collect()
     assert sorted(weekly.collect()) == sorted(want)
+
+
+def test_a_batch_is_computed_once_however_often_its_result_reads_it(spark, tmp_path):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            rows.add(b.num_rows)
+            yield b
+
+    batch = spark.range(5).mapInArrow(counted, "id long")
+    streams._snapshot_sink(str(tmp_path / "out"), lambda b: b.unionByName(b))(batch, 0)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+    assert rows.value == 5
