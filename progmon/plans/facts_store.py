@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from progmon.operators.prepare import prepare
 from progmon.plans.storage import open_partitions
 
+ROW_GROUP = 16 << 20  # bytes; a task holds one unfinished row group for every year it writes
+
 
 def write_facts(facts: DataFrame, path: str) -> None:
     with open_partitions(facts.sparkSession):
         (facts.write.mode("errorifexists")
+         .option("parquet.block.size", ROW_GROUP)
          .partitionBy("academic_year")
          .parquet(path))
 

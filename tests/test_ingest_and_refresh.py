@@ -1,5 +1,6 @@
 """CSV export ingest (prefixes, typing, failures) and the one-scope dashboard refresh."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from progmon.operators import quality
@@ -90,3 +91,11 @@ def test_partitioned_tables_are_written_without_a_sort(spark, tmp_path, monkeypa
     facts = facts_store.build_session_facts(spark, golden.reports(spark), str(tmp_path / "facts"))
     quality.write_quarantine(quality.tag_quarantine(facts, golden.registry(spark)), str(tmp_path / "clean"), str(tmp_path / "rest"))
     assert seen == ["64"] * 3 and spark.conf.get(name, None) is None
+
+
+def test_facts_are_stored_in_small_row_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(facts_store, "ROW_GROUP", 20_000)
+    raw = golden.reports(spark).crossJoin(spark.range(2000).select()).coalesce(1)
+    facts_store.build_session_facts(spark, raw, str(tmp_path / "facts"))
+    groups = [pq.ParquetFile(f).metadata.num_row_groups for f in (tmp_path / "facts").glob("*/*.parquet")]
+    assert max(groups) > 1
