@@ -97,3 +97,16 @@ def test_totals_follow_corrections_batch_by_batch(spark, tmp_path):
         for _ in range(2):
             school_totals.apply_batch(spark, folder, number, reports, golden.catalogue(spark))
         same_rows([tuple(r) for r in school_totals.read_totals(spark, folder).collect()], [tuple(r) for r in _afresh(spark, so_far).collect()])
+
+
+def test_a_batch_stores_whole_years_and_finds_old_sessions_either_way(spark, tmp_path, monkeypatch):
+    first = forms(spark, (1, "North", "A", "2026-01-05"), (2, "North", "B", "2026-01-05"))
+    second = forms(spark, (3, "North", "A", "2026-01-05"))
+    for sent in (0, 1):  # the second batch's only session is shuffled, then sent to its month
+        monkeypatch.setattr(school_totals, "SENT_SESSIONS", sent)
+        folder = str(tmp_path / f"totals{sent}")
+        for number, reports in enumerate([first, second]):
+            school_totals.apply_batch(spark, folder, number, reports, golden.catalogue(spark))
+        assert {(r.school_key, r.sessions_held) for r in school_totals.read_totals(spark, folder).collect()} == {("a", 1), ("b", 1)}
+        last = max((tmp_path / f"totals{sent}" / "totals").iterdir())
+        assert spark.read.parquet(str(last)).count() == 2  # so that the next batch need not read earlier ones
