@@ -127,11 +127,13 @@ def stream_followup_schools(spark: SparkSession, source: str, output: str, check
 
 def silences(schools: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
     """Every time a school held no session for ``days`` days, from its ``dates`` and the latest arrival of any form."""
-    dates, latest = F.array_sort("dates"), schools.agg(F.max("arrived")).scalar()
-    gaps = F.transform(dates, lambda day, i: F.struct(day.alias("last_session"), F.date_add(day, days).alias("alert_date"),
-                                                      F.get(dates, i + 1).alias("resumed_on")))
+    latest = schools.agg(F.max("arrived")).scalar()
+    # Sorted in a column of its own: inside the transformation they would be sorted again for every date.
+    ordered = schools.where("school_key IS NOT NULL").select("region_key", "school_key", F.sort_array("dates").alias("dates"))
+    gaps = F.transform("dates", lambda day, i: F.struct(day.alias("last_session"), F.date_add(day, days).alias("alert_date"),
+                                                        F.get("dates", i + 1).alias("resumed_on")))
     standing = (F.col("alert_date") <= F.col("latest")) & (F.col("resumed_on").isNull() | (F.col("resumed_on") > F.col("alert_date")))
-    return (schools.where("school_key IS NOT NULL").select("region_key", "school_key", F.explode(gaps).alias("gap"))
+    return (ordered.select("region_key", "school_key", F.explode(gaps).alias("gap"))
             .select("region_key", "school_key", "gap.*").withColumn("latest", latest).where(standing).drop("latest"))
 
 

@@ -110,3 +110,12 @@ def test_a_batch_stores_whole_years_and_finds_old_sessions_either_way(spark, tmp
         assert {(r.school_key, r.sessions_held) for r in school_totals.read_totals(spark, folder).collect()} == {("a", 1), ("b", 1)}
         last = max((tmp_path / f"totals{sent}" / "totals").iterdir())
         assert spark.read.parquet(str(last)).count() == 2  # so that the next batch need not read earlier ones
+
+
+def test_the_dates_of_a_school_are_sorted_once(spark):
+    schools = spark.createDataFrame([("north", "a", [date(2026, 3, 5), date(2026, 1, 5)], date(2026, 6, 1))],
+                                    "region_key string, school_key string, dates array<date>, arrived date")
+    alerts = streams.silences(schools)
+    assert {r.resumed_on for r in alerts.collect()} == {date(2026, 3, 5), None}
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 1
