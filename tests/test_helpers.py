@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from progmon.functions.exprs import r1, r2
 from progmon.operators.ordering import sequence_number
+from progmon.operators.prepare import prepare
 from progmon.operators.quality import school_name_clusters
 from progmon.sources import sinks
+from tests import golden
 
 
 def test_rounding_ties_go_to_even_digit(spark):
@@ -113,3 +115,9 @@ def test_csv_round_trip_keeps_text_byte_for_byte(spark, tmp_path):
     assert sorted(back_tsv.collect()) == sorted(df.collect())
     text = "".join(r.value for r in spark.read.text(tsv).collect())
     assert "80\t" in text or text.endswith("80") or "\t80" in text
+
+
+def test_the_participation_rate_is_a_short_expression(spark):
+    raw = golden.reports(spark)
+    plan = prepare(raw, with_week=False).select("participation_pct")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" * 100.0") <= 2  # the rate itself is not worked out again for each step of its rounding
